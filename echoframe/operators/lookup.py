@@ -1,0 +1,17 @@
+"""Joining small lookup tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int) -> DataFrame:
+    """``table`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The row count is measured (one cheap job over the lookup table), so the
+    broadcast side has a checked size; a larger table is returned unmarked
+    and joined by a shuffle.
+    """
+    n = table.limit(max_rows + 1).count()
+    return F.broadcast(table) if n <= max_rows else table
