@@ -93,3 +93,28 @@ def assert_same_rows(spark_df, con, sql, tol=1e-6):
                 assert abs(a - b) <= tol * max(1.0, abs(b)), (g, w)
             else:
                 assert a == b, (g, w)
+
+
+_DEFAULT_CRAWL = {
+    "username": "u1", "followers": 10, "friends": 5, "favorites": 0, "entities": "null;",
+    "sentiment": "1 -1", "mentions": "null;", "hashtags": "null;", "urls": "null;", "split": "train",
+}
+
+
+def crawls(spark, rows):
+    """A raw crawl table from a few hand-written rows.
+
+    Each row is a dict holding at least ``tweet_id`` and ``created_at``
+    (a ``datetime``); other columns default to plain values and
+    ``crawled_at`` to one hour after creation.
+    """
+    from datetime import timedelta
+
+    from echoframe.sources.tweets import TWEET_COLUMNS, TWEET_SCHEMA
+
+    full = []
+    for row in rows:
+        r = dict(_DEFAULT_CRAWL, **row)
+        r.setdefault("crawled_at", r["created_at"] + timedelta(hours=1))
+        full.append(tuple(r[c] for c in TWEET_COLUMNS))
+    return spark.createDataFrame(full, TWEET_SCHEMA)
