@@ -58,6 +58,37 @@ def read_tweets(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TWEET_SCHEMA).parquet(path)
 
 
+# Text crawl files: one crawl per line, fields in TWEET_COLUMNS order,
+# tab-separated, no header and no quoting; times as UTC text with fractional
+# seconds.
+TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+
+
+def read_tweet_text(spark: SparkSession, path: str) -> DataFrame:
+    """Raw crawl rows from tab-separated text files, with the declared schema.
+
+    Quoting is off (a quote character is data), and an empty field reads as
+    NULL, which every job treats like the ``null;`` marker. Lines that do not
+    parse are kept with NULL fields in PERMISSIVE mode, so validation can
+    quarantine them instead of failing the whole read.
+    """
+    return (spark.read.schema(TWEET_SCHEMA)
+            .options(sep="\t", quote="\u0000", escape="\u0000", header="false", mode="PERMISSIVE",
+                     timestampFormat=TEXT_TIMESTAMP_FORMAT, multiLine="false")
+            .csv(path))
+
+
+def write_tweet_text(crawls: DataFrame, path: str) -> None:
+    """Write crawl rows as tab-separated text in the layout ``read_tweet_text`` reads.
+
+    Empty strings and NULLs are both written as an empty field.
+    """
+    (crawls.select(*TWEET_COLUMNS).write.mode("overwrite")
+     .options(sep="\t", quote="\u0000", escape="\u0000", header="false", emptyValue="", nullValue="",
+              timestampFormat=TEXT_TIMESTAMP_FORMAT)
+     .csv(path))
+
+
 def latest_crawl(crawls: DataFrame, key: str = "tweet_id",
                  order: str = "crawled_at") -> DataFrame:
     """One row per ``key``: the crawl with the greatest ``order`` value.
