@@ -60,30 +60,67 @@ def run_latest_crawls(stream: DataFrame, table: CrawlTable, checkpoint: str) ->
 
 
 class UpdateLog:
-    """Keyed rows written per epoch; the current value of a key is its latest epoch's."""
+    """Keyed rows written per epoch; the current value of a key is its latest epoch's.
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+    Reading merges the committed epochs after the newest snapshot with that
+    snapshot. ``compact`` writes the current values as ``snapshot=<epoch>``,
+    so a long-running stream's reads cost the epochs since the last snapshot
+    rather than all epochs ever written; older folders are left in place.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], compact_after: int = 100):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
+        self.compact_after = compact_after
 
     def write(self, batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.root}/epoch={epoch}")
 
+    def _committed(self, kind: str) -> list[int]:
+        prefix = f"{kind}="
+        ids = [int(n[len(prefix):]) for n in storage.child_names(self.spark, self.root) if n.startswith(prefix)]
+        return sorted(i for i in ids if storage.is_complete(self.spark, f"{self.root}/{kind}={i}"))
+
+    def _pending(self) -> tuple[int | None, list[int]]:
+        snapshots = self._committed("snapshot")
+        base = snapshots[-1] if snapshots else None
+        epochs = [e for e in self._committed("epoch") if base is None or e > base]
+        return base, epochs
+
     def current(self) -> DataFrame:
-        names = [n for n in storage.child_names(self.spark, self.root) if n.startswith("epoch=")]
-        done = [n for n in names if storage.is_complete(self.spark, f"{self.root}/{n}")]
-        if not done:
+        base, epochs = self._pending()
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.parquet(f"{self.root}/snapshot={base}")
+                         .withColumn("_epoch", F.lit(base).cast("bigint")))
+        if epochs:
+            parts.append(self.spark.read.parquet(*[f"{self.root}/epoch={e}" for e in epochs]).withColumn(
+                "_epoch", F.regexp_extract(F.input_file_name(), r"epoch=([0-9]+)", 1).cast("bigint")))
+        if not parts:
             raise FileNotFoundError(f"no committed epoch under {self.root}")
-        rows = self.spark.read.parquet(*[f"{self.root}/{n}" for n in done]).withColumn(
-            "_epoch", F.regexp_extract(F.input_file_name(), r"epoch=([0-9]+)", 1).cast("bigint"))
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         values = [c for c in rows.columns if c not in self.keys and c != "_epoch"]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_epoch").alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
+    def compact(self, force: bool = False) -> int | None:
+        """Snapshot the current values at the latest epoch; returns that epoch, or None if skipped.
+
+        Skipped unless at least ``compact_after`` epochs arrived since the
+        last snapshot (any number when ``force``).
+        """
+        _, epochs = self._pending()
+        if not epochs or (len(epochs) < self.compact_after and not force):
+            return None
+        latest = epochs[-1]
+        self.current().write.mode("overwrite").parquet(f"{self.root}/snapshot={latest}")
+        return latest
+
 
 def _run_updates(agg: DataFrame, log: UpdateLog, checkpoint: str) -> None:
     _run(agg.writeStream.outputMode("update").foreachBatch(log.write), checkpoint)
+    log.compact()
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ import pytest
 from conftest import assert_same_rows, data_root
 from echoframe.operators.crawl_merge import CrawlTable
 from echoframe.plans import maintenance, streams
-from echoframe.streaming.crawl_stream import crawl_stream, run_daily_hashtag_counts, run_hourly_volume
+from echoframe.streaming.crawl_stream import (
+    UpdateLog, crawl_stream, run_daily_hashtag_counts, run_hourly_volume)
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +85,16 @@ def test_crawl_table_merge_is_order_free_and_idempotent(spark, waves):
 
     for table in (forward, backward):
         assert_same_rows(table.current(), con, maintenance.UPSERT_TWEET_CRAWLS_SQL)
+
+
+def test_update_log_snapshot_keeps_latest_values(spark):
+    log = UpdateLog(spark, tempfile.mkdtemp(prefix="update-log-"), ["k"], compact_after=2)
+    log.write(spark.createDataFrame([("a", 1), ("b", 1)], "k string, c bigint"), 0)
+    assert log.compact() is None
+    log.write(spark.createDataFrame([("a", 2)], "k string, c bigint"), 1)
+    assert log.compact() == 1
+    log.write(spark.createDataFrame([("b", 5), ("c", 1)], "k string, c bigint"), 2)
+    want = {"a": 2, "b": 5, "c": 1}
+    assert {r["k"]: r["c"] for r in log.current().collect()} == want
+    assert log.compact(force=True) == 2
+    assert {r["k"]: r["c"] for r in log.current().collect()} == want
