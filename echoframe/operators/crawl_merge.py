@@ -51,20 +51,45 @@ def state_table(states: DataFrame) -> DataFrame:
 
 
 class CrawlTable:
-    """A persistent current-state post table keyed by tweet_id under ``root``."""
+    """A persistent current-state post table keyed by tweet_id under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``compact`` folds the committed batches into a snapshot of merged states
+    that records which batch ids it covers; reads merge the newest snapshot
+    with the batches it does not cover, so their cost follows the batches
+    since the last snapshot. Nothing is deleted: older batches and
+    snapshots stay in place.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compact_after: int = 100):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_after = compact_after
 
     def _batch_path(self, batch_id: str) -> str:
         return f"{self.root}/batches/batch={batch_id}"
 
+    def _snapshot_path(self, number: int) -> str:
+        return f"{self.root}/snapshots/snap={number}"
+
     def committed_batches(self) -> list[str]:
         names = storage.child_names(self.spark, f"{self.root}/batches")
         ids = [n.split("=", 1)[1] for n in names if n.startswith("batch=")]
         return [b for b in ids if storage.is_complete(self.spark, self._batch_path(b))]
 
+    def _latest_snapshot(self) -> int | None:
+        names = storage.child_names(self.spark, f"{self.root}/snapshots")
+        numbers = [int(n.split("=", 1)[1]) for n in names if n.startswith("snap=")]
+        done = [n for n in numbers if storage.is_complete(self.spark, f"{self._snapshot_path(n)}/states")]
+        return max(done) if done else None
+
+    def _pending(self) -> tuple[int | None, list[str]]:
+        snapshot = self._latest_snapshot()
+        covered: set[str] = set()
+        if snapshot is not None:
+            covers = self.spark.read.parquet(f"{self._snapshot_path(snapshot)}/covers")
+            covered = {r["batch_id"] for r in covers.collect()}
+        return snapshot, [b for b in self.committed_batches() if b not in covered]
+
     def merge(self, crawls: DataFrame, batch_id: str) -> bool:
         """Merge one batch of crawl rows; returns False when the batch was already merged.
 
@@ -80,17 +105,36 @@ class CrawlTable:
         return True
 
     def states(self) -> DataFrame:
-        done = self.committed_batches()
-        if not done:
+        snapshot, pending = self._pending()
+        paths = [self._batch_path(b) for b in pending]
+        if snapshot is not None:
+            paths.append(f"{self._snapshot_path(snapshot)}/states")
+        if not paths:
             raise FileNotFoundError(f"no committed batch under {self.root}")
-        paths = [self._batch_path(b) for b in done]
         return merge_states(self.spark.read.parquet(*paths))
 
     def current(self) -> DataFrame:
         """One row per tweet_id: its latest crawl, crawl_count, first_crawled_at."""
         return state_table(self.states())
 
-    def compact(self, path: str) -> DataFrame:
-        """Write the merged table once to ``path`` (a snapshot keyed by tweet_id)."""
-        self.current().write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+    def compact(self, force: bool = False) -> int | None:
+        """Write a snapshot of the merged states; returns its number, or None if skipped.
+
+        Skipped unless at least ``compact_after`` batches are not covered by
+        the newest snapshot (any number when ``force``). The list of covered
+        batch ids is written before the states, and a snapshot counts only
+        once its states are complete.
+        """
+        snapshot, pending = self._pending()
+        if not pending or (len(pending) < self.compact_after and not force):
+            return None
+        covered = pending
+        if snapshot is not None:
+            old = self.spark.read.parquet(f"{self._snapshot_path(snapshot)}/covers")
+            covered = sorted({r["batch_id"] for r in old.collect()} | set(pending))
+        number = (snapshot or 0) + 1
+        path = self._snapshot_path(number)
+        (self.spark.createDataFrame([(b,) for b in covered], "batch_id string")
+         .write.mode("overwrite").parquet(f"{path}/covers"))
+        self.states().write.mode("overwrite").parquet(f"{path}/states")
+        return number

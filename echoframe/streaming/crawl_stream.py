@@ -56,6 +56,7 @@ def run_latest_crawls(stream: DataFrame, table: CrawlTable, checkpoint: str) ->
         table.merge(batch, f"epoch-{epoch}")
 
     _run(stream.writeStream.foreachBatch(merge), checkpoint)
+    table.compact()
     return table
 
 

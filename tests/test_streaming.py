@@ -87,6 +87,21 @@ def test_crawl_table_merge_is_order_free_and_idempotent(spark, waves):
         assert_same_rows(table.current(), con, maintenance.UPSERT_TWEET_CRAWLS_SQL)
 
 
+def test_crawl_table_snapshot_covers_its_batches(spark, waves):
+    first, second = waves
+    con = _tweets_view([first, second])
+    table = CrawlTable(spark, tempfile.mkdtemp(prefix="table-"), compact_after=2)
+    table.merge(spark.createDataFrame(first), "one")
+    assert table.compact() is None
+    table.merge(spark.createDataFrame(second.head(40)), "two")
+    assert table.compact() == 1
+    table.merge(spark.createDataFrame(second), "three")
+    assert_same_rows(table.current(), con, maintenance.UPSERT_TWEET_CRAWLS_SQL)
+    assert table.compact(force=True) == 2
+    assert not table.merge(spark.createDataFrame(first), "one")
+    assert_same_rows(table.current(), con, maintenance.UPSERT_TWEET_CRAWLS_SQL)
+
+
 def test_update_log_snapshot_keeps_latest_values(spark):
     log = UpdateLog(spark, tempfile.mkdtemp(prefix="update-log-"), ["k"], compact_after=2)
     log.write(spark.createDataFrame([("a", 1), ("b", 1)], "k string, c bigint"), 0)
