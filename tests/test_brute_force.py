@@ -31,17 +31,16 @@ def is_empty_list(v) -> bool:
     return v is None or v == "" or v == "null;"
 
 
-@pytest.fixture(scope="module")
-def posts_pd():
-    path = os.path.join(data_root(), "sf0.001", "tweets.parquet")
-    raw = pd.read_parquet(path)
-    raw = raw.sort_values(["tweet_id", "crawled_at"]).groupby("tweet_id").tail(1)
-    return raw.set_index("tweet_id", drop=False)
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def tables(request):
+    return os.path.join(data_root(), request.param)
 
 
 @pytest.fixture(scope="module")
-def tables():
-    return os.path.join(data_root(), "sf0.001")
+def posts_pd(tables):
+    raw = pd.read_parquet(os.path.join(tables, "tweets.parquet"))
+    raw = raw.sort_values(["tweet_id", "crawled_at"]).groupby("tweet_id").tail(1)
+    return raw.set_index("tweet_id", drop=False)
 
 
 def test_hashtag_embedding_matches_numpy(spark, tables, posts_pd):

@@ -203,3 +203,13 @@ def test_finalize_thresholds(spark):
     rows = df.select(labels.finalize(F.col("p")).alias("a"), labels.finalize(F.col("p"), 1.0).alias("b")).collect()
     assert [r["a"] for r in rows] == [0, 1, 2, 4]
     assert [r["b"] for r in rows] == [0, 0, 2, 4]
+
+
+def test_entity_corpus_lines_keep_user_and_post_order(spark):
+    posts = crawls(spark, [
+        {"tweet_id": 3, "created_at": utc(2020, 3, 1), "username": "b", "entities": "x:X:-1;"},
+        {"tweet_id": 2, "created_at": utc(2020, 3, 1), "username": "a", "entities": "null;"},
+        {"tweet_id": 1, "created_at": utc(2020, 3, 1), "username": "a", "entities": "p q:P:-1;r:R:-2;"},
+    ])
+    rows = [tuple(r) for r in content.entity_corpus_lines(posts).collect()]
+    assert rows == [("a", 1, "p q r"), ("a", 2, "null"), ("b", 3, "x")]
