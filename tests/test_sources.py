@@ -30,6 +30,7 @@ def test_text_crawls_round_trip(spark):
 
 def test_quotes_are_data(spark):
     folder = tempfile.mkdtemp(prefix="crawl-text-")
+    # A made-up crawl line whose text fields hold literal quote characters.
     line = "\t".join(["7", "u", "2020-03-01 10:00:00.5", "1", "2", "3", 'say "hi":Hi:-1;', "1 -1",
                       "null;", '"quoted"', "null;", "train", "2020-03-01 11:00:00"])
     with open(os.path.join(folder, "part.tsv"), "w", encoding="utf-8") as out:
