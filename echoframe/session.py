@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job of the package relies on: UTC wall clock, adaptive query
 # execution with skew-join splitting (hot users and the empty-list marker are
-# heavy join keys), and no web UI.
+# heavy join keys), a disk-backed streaming state store, and no web UI.
 BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,6 +20,12 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming de-duplication keeps a month of post keys; RocksDB holds that
+    # state off the JVM heap, and changelog checkpointing writes only the
+    # changes of each micro-batch.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
