@@ -213,3 +213,18 @@ def test_entity_corpus_lines_keep_user_and_post_order(spark):
     ])
     rows = [tuple(r) for r in content.entity_corpus_lines(posts).collect()]
     assert rows == [("a", 1, "p q r"), ("a", 2, "null"), ("b", 3, "x")]
+
+
+def test_young_popular_tokens_with_small_thresholds(spark):
+    posts = crawls(spark, [
+        {"tweet_id": 1, "created_at": utc(2020, 3, 1, 9), "hashtags": "aa bb"},
+        {"tweet_id": 2, "created_at": utc(2020, 3, 1, 10), "hashtags": "AA"},
+        {"tweet_id": 3, "created_at": utc(2020, 3, 2, 9), "hashtags": "aa cc"},
+        {"tweet_id": 4, "created_at": utc(2020, 3, 2, 10), "hashtags": "cc cc"},
+    ])
+    rows = {(r["tweet_id"], r["token"]): (str(r["date"]), r["c"], r["age"])
+            for r in trends.young_popular_tokens(posts, max_age=1, min_count=2).collect()}
+    # aa is popular on the first day only while young; cc is new and popular
+    # on the second day (a repeat inside a post counts twice).
+    assert rows == {(1, "aa"): ("2020-03-01", 2, 1), (2, "aa"): ("2020-03-01", 2, 1),
+                    (3, "cc"): ("2020-03-02", 3, 1), (4, "cc"): ("2020-03-02", 3, 1)}
