@@ -228,3 +228,18 @@ def test_young_popular_tokens_with_small_thresholds(spark):
     # on the second day (a repeat inside a post counts twice).
     assert rows == {(1, "aa"): ("2020-03-01", 2, 1), (2, "aa"): ("2020-03-01", 2, 1),
                     (3, "cc"): ("2020-03-02", 3, 1), (4, "cc"): ("2020-03-02", 3, 1)}
+
+
+def test_block_assembly_checks_keys_and_names(spark):
+    from echoframe.plans.maintenance import BlockMismatch, assemble_blocks
+
+    base = spark.createDataFrame([(1, "train"), (2, "test")], "tweet_id long, split string")
+    ok = spark.createDataFrame([(1, 5.0)], "tweet_id long, a double")
+    got = {r["tweet_id"]: r["a"] for r in assemble_blocks(base, [ok]).collect()}
+    assert got == {1: 5.0, 2: None}
+    repeated = spark.createDataFrame([(1, 1.0), (1, 2.0)], "tweet_id long, b double")
+    with pytest.raises(BlockMismatch, match="repeated"):
+        assemble_blocks(base, [ok, repeated])
+    clash = spark.createDataFrame([(2, "x")], "tweet_id long, split string")
+    with pytest.raises(BlockMismatch, match="already present"):
+        assemble_blocks(base, [clash])
