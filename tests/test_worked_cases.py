@@ -7,6 +7,7 @@ what catches a misreading shared by both.
 
 from __future__ import annotations
 
+import tempfile
 from datetime import datetime, timezone
 
 import pytest
@@ -16,6 +17,7 @@ from conftest import crawls
 from echoframe.functions.hashing import hashed_sequence, token_id
 from echoframe.operators.splits import temporal_fold
 from echoframe.plans import activity, content, labels, post_fields, trends
+from echoframe.plans.maintenance import BlockMismatch, SchemaMismatch, assemble_blocks, read_clean_posts, run_ingest
 from echoframe.sources.tweets import latest_crawl
 
 
@@ -231,8 +233,6 @@ def test_young_popular_tokens_with_small_thresholds(spark):
 
 
 def test_block_assembly_checks_keys_and_names(spark):
-    from echoframe.plans.maintenance import BlockMismatch, assemble_blocks
-
     base = spark.createDataFrame([(1, "train"), (2, "test")], "tweet_id long, split string")
     ok = spark.createDataFrame([(1, 5.0)], "tweet_id long, a double")
     got = {r["tweet_id"]: r["a"] for r in assemble_blocks(base, [ok]).collect()}
@@ -243,3 +243,22 @@ def test_block_assembly_checks_keys_and_names(spark):
     clash = spark.createDataFrame([(2, "x")], "tweet_id long, split string")
     with pytest.raises(BlockMismatch, match="already present"):
         assemble_blocks(base, [clash])
+
+
+def test_ingest_quarantines_bad_sentiment_and_keeps_latest_crawls(spark):
+    folder = tempfile.mkdtemp(prefix="ingest-")
+    crawls(spark, [
+        {"tweet_id": 1, "created_at": utc(2020, 3, 1), "sentiment": "2 -1"},
+        {"tweet_id": 1, "created_at": utc(2020, 3, 1), "crawled_at": utc(2020, 3, 5), "sentiment": "2 -1",
+         "favorites": 9},
+        {"tweet_id": 2, "created_at": utc(2020, 3, 2), "sentiment": "broken", "split": "test"},
+    ]).write.parquet(f"{folder}/source")
+    report = run_ingest(spark, f"{folder}/source", f"{folder}/posts", f"{folder}/quarantine")
+    assert (report.rows_read, report.posts_kept, report.quarantined) == (3, 2, 1)
+    got = {r["tweet_id"]: (r["favorites"], r["positive"], r["negative"], r["split"])
+           for r in read_clean_posts(spark, f"{folder}/posts").collect()}
+    assert got == {1: (9, 2, -1, "train"), 2: (0, None, None, "test")}
+
+    spark.createDataFrame([(1,)], "tweet_id long").write.parquet(f"{folder}/narrow")
+    with pytest.raises(SchemaMismatch, match="missing column"):
+        run_ingest(spark, f"{folder}/narrow", f"{folder}/posts2", f"{folder}/quarantine2")
