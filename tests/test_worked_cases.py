@@ -17,6 +17,7 @@ from conftest import crawls
 from echoframe.functions.hashing import hashed_sequence, token_id
 from echoframe.operators.splits import temporal_fold
 from echoframe.plans import activity, content, labels, post_fields, trends
+from echoframe.plans.labels import LabelMismatch, attach_labels
 from echoframe.plans.maintenance import BlockMismatch, SchemaMismatch, assemble_blocks, read_clean_posts, run_ingest
 from echoframe.sources.tweets import latest_crawl
 
@@ -262,3 +263,17 @@ def test_ingest_quarantines_bad_sentiment_and_keeps_latest_crawls(spark):
     spark.createDataFrame([(1,)], "tweet_id long").write.parquet(f"{folder}/narrow")
     with pytest.raises(SchemaMismatch, match="missing column"):
         run_ingest(spark, f"{folder}/narrow", f"{folder}/posts2", f"{folder}/quarantine2")
+
+
+def test_label_checks_stop_on_missing_or_stray_labels(spark):
+    posts = crawls(spark, [
+        {"tweet_id": 1, "created_at": utc(2020, 3, 1)},
+        {"tweet_id": 2, "created_at": utc(2020, 5, 20), "split": "test"},
+    ])
+    good = spark.createDataFrame([(1, 4)], "tweet_id long, retweets long")
+    got = {r["tweet_id"]: r["label"] for r in attach_labels(posts, good).collect()}
+    assert got == {1: 4.0, 2: None}
+    with pytest.raises(LabelMismatch, match="no label"):
+        attach_labels(posts, spark.createDataFrame([(9, 1)], "tweet_id long, retweets long"))
+    with pytest.raises(LabelMismatch, match="outside train"):
+        attach_labels(posts, spark.createDataFrame([(1, 4), (2, 1)], "tweet_id long, retweets long"))
