@@ -277,3 +277,14 @@ def test_label_checks_stop_on_missing_or_stray_labels(spark):
         attach_labels(posts, spark.createDataFrame([(9, 1)], "tweet_id long, retweets long"))
     with pytest.raises(LabelMismatch, match="outside train"):
         attach_labels(posts, spark.createDataFrame([(1, 4), (2, 1)], "tweet_id long, retweets long"))
+
+
+def test_url_paths_drop_last_segment_params_query_and_fragment(spark):
+    posts = crawls(spark, [
+        {"tweet_id": 1, "created_at": utc(2020, 3, 1),
+         "urls": "https://a.example.com/A;x=1/B;y=2?q=1#f:-:http://b.example.org:-://c.example.net/p#top:-:"},
+        {"tweet_id": 2, "created_at": utc(2020, 3, 1), "urls": "relative/Path;v:-:   :-:"},
+        {"tweet_id": 3, "created_at": utc(2020, 3, 1), "urls": None},
+    ])
+    got = by_id(post_fields.link_paths(posts), "url_paths")
+    assert got == {1: ("/A;x=1/B  /p",), 2: ("relative/Path",), 3: ("",)}
