@@ -288,3 +288,18 @@ def test_url_paths_drop_last_segment_params_query_and_fragment(spark):
     ])
     got = by_id(post_fields.link_paths(posts), "url_paths")
     assert got == {1: ("/A;x=1/B  /p",), 2: ("relative/Path",), 3: ("",)}
+
+
+def test_entity_pieces_rows_and_letter_texts(spark):
+    posts = crawls(spark, [
+        {"tweet_id": 1, "created_at": utc(2020, 3, 1),
+         "entities": "the bay:Bay_%28place%29:-1.5;junk;Zoë:Zoë_(X):abc;only:Two;"},
+        {"tweet_id": 2, "created_at": utc(2020, 3, 1), "entities": "null;"},
+        {"tweet_id": 3, "created_at": utc(2020, 3, 1), "entities": ""},
+    ])
+    rows = sorted(tuple(r) for r in post_fields.explode_entities(posts).collect())
+    assert rows == [(1, 0, "the bay", "Bay_%28place%29", -1.5), (1, 2, "Zoë", "Zoë_(X)", None),
+                    (1, 3, "only", "Two", None)]
+    texts = by_id(post_fields.letter_texts(posts), "tweet_act_text", "tweet_ent_text")
+    assert texts[1] == (" the bay zo only", " bay place zo x two")
+    assert texts[2] == ("null", "null")
