@@ -303,3 +303,11 @@ def test_entity_pieces_rows_and_letter_texts(spark):
     texts = by_id(post_fields.letter_texts(posts), "tweet_act_text", "tweet_ent_text")
     assert texts[1] == (" the bay zo only", " bay place zo x two")
     assert texts[2] == ("null", "null")
+
+
+def test_text_concat_keeps_markers_and_two_separators(spark):
+    posts = crawls(spark, [
+        {"tweet_id": 1, "created_at": utc(2020, 3, 1), "entities": None, "hashtags": "aa",
+         "mentions": None, "urls": "null;"},
+    ])
+    assert by_id(post_fields.concat_text_fields(posts), "name", "text") == {1: ("", "aa  null;")}
