@@ -21,7 +21,9 @@ WIDTHS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 64])
 
 
 def _bit_lengths(values: np.ndarray) -> np.ndarray:
-    return np.searchsorted(np.uint64(1) << np.arange(64, dtype=np.uint64), values, side="right")
+    high = values >> np.uint64(32)
+    low = np.frexp((values & np.uint64(0xFFFFFFFF)).astype(np.float64))[1]
+    return np.where(high > 0, np.frexp(high.astype(np.float64))[1] + 32, low).astype(np.uint8)
 
 
 def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,11 +40,13 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     # The selector at each position: the first whose values all fit; a word may
     # run past the end of its block, where the padding is zero.
-    bits = _bit_lengths(padded)
+    widest = bits = _bit_lengths(padded)
     selector = np.full((blocks, BLOCK), ESCAPE)
     for choice in range(14, 0, -1):
-        widest = np.lib.stride_tricks.sliding_window_view(bits, COUNTS[choice], axis=1)[:, :BLOCK].max(axis=2)
-        selector[widest <= WIDTHS[choice]] = choice
+        # The widest of so many values, from that of fewer.
+        more = COUNTS[choice] - (bits.shape[1] - widest.shape[1] + 1)
+        widest = np.maximum(widest[:, :widest.shape[1] - more], widest[:, more:])
+        selector[widest[:, :BLOCK] <= WIDTHS[choice]] = choice
 
     # All blocks advance by one word at a time.
     words = np.zeros((blocks, 2 * BLOCK), np.uint64)

@@ -13,6 +13,7 @@ import os
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echoframe.llm import simple8b
-from echoframe.llm.byte_text import slices
+from echoframe.llm.byte_text import LOWER, slices, text_bytes
 from echoframe.llm.tables import table
 from echoframe.session import work_dir
 
@@ -36,40 +37,79 @@ _SEGMENT_SCHEMA = ("part int, part_start long, n_ids long, doc_ids array<long>,
 _DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
+#: Distinct runs of characters whose ids a worker remembers; beyond it, it starts afresh.
+REMEMBERED = 1_200_000
+
+
+class RunIds:
+    """The ids of runs of characters without white space, each encoded once and then remembered."""
+
+    def __init__(self, tokenizer):
+        self._tokenizer = tokenizer
+        self._forget()
+
+    def _forget(self) -> None:
+        self._number: dict[str, int] = {}
+        self.ids, self.sizes, self.first = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def numbers(self, runs: list[str]) -> np.ndarray:
+        """Where each of ``runs`` stands in ``sizes`` and ``first``, its place in ``ids``."""
+        if len(self._number) > REMEMBERED:
+            self._forget()
+        new = [run for run in runs if run not in self._number]
+        if new:
+            found = [x.ids for x in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            sizes = np.array([len(x) for x in found])
+            self._number.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
+            self.first = np.concatenate((self.first, len(self.ids) + np.cumsum(sizes) - sizes))
+            self.sizes = np.concatenate((self.sizes, sizes))
+            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32)))
+        return np.fromiter(map(self._number.__getitem__, runs), np.int64, len(runs))
+
+
 @lru_cache(maxsize=1)
-def _tokenizer(path: str):
+def run_ids(path: str) -> RunIds:
+    """The memory of this worker for the tokenizer in the file ``path``."""
     from tokenizers import Tokenizer
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Tokenizer.from_file(path)
+    return RunIds(Tokenizer.from_file(path))
 
 
-def encoded(texts: pa.Array, tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+_LETTER = np.isin(np.arange(256), [ord(c) for c in "abcdefghijklmnopqrstuvwxyz"])
+_MARK = np.isin(np.arange(256), [ord(c) for c in ".,;:!?"])
+
+
+def _runs(texts: pa.Array) -> pa.ListArray:
+    """Runs of characters without white space, in lower case, cut between a letter and a punctuation mark.
+
+    Texts with ``<|`` keep their case, as special tokens may be written in it.
+    """
+    data, offsets = text_bytes(texts)
+    if b"<|" not in data.tobytes():
+        data = LOWER[data]
+    cuts = np.flatnonzero(_LETTER[data[:-1]] & _MARK[data[1:]]) + 1
+    spaced = pa.LargeStringArray.from_buffers(
+        len(texts), pa.py_buffer(offsets + np.searchsorted(cuts, offsets)), pa.py_buffer(np.insert(data, cuts, ord(" "))))
+    return pc.ascii_split_whitespace(spaced)
+
+
+def encoded(texts: pa.Array, known: RunIds, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all ``texts`` in a row, each text closed by ``end_id``, and their lengths.
 
-    Meant for tokenizers that drop white space: ids then depend on one run of
-    other characters at a time, and each distinct run is encoded once.
+    Meant for tokenizers that ignore case, drop white space, and never join
+    letters and punctuation: ids then depend on one run of characters at a time.
     """
-    pieces = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    counts = pc.list_value_length(pieces).to_numpy(zero_copy_only=False)
+    pieces = _runs(texts)
+    counts = pc.list_value_length(pieces).to_numpy(zero_copy_only=False).astype(np.int64)
     runs = pieces.flatten().dictionary_encode()
-    codes = runs.indices.to_numpy()
-    found = [x.ids for x in tokenizer.encode_batch_fast(runs.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.array([len(x) for x in found] + [1])
-    ids = np.fromiter((i for x in found for i in x), np.uint32, sizes[:-1].sum())
-    ids = np.append(ids, np.uint32(end_id))
-    first = np.cumsum(sizes) - sizes
-
-    # One more run, the end id, after the runs of each text.
-    order = np.full(len(codes) + len(counts), len(found))
-    ends = np.cumsum(counts + 1) - 1
-    inner = np.ones(len(order), bool)
-    inner[ends] = False
-    order[inner] = codes
-    of_run = sizes[order]
-    stops = np.cumsum(of_run)
-    where = np.arange(stops[-1] if len(stops) else 0) + np.repeat(first[order] - (stops - of_run), of_run)
-    return ids[where], np.diff(np.concatenate(([0], stops[ends]))) if len(ends) else ends
+    codes = known.numbers(runs.dictionary.to_pylist())[runs.indices.to_numpy()]
+
+    stops = np.cumsum(known.sizes[codes])
+    within = np.arange(stops[-1] if len(stops) else 0)
+    ids = known.ids[within + np.repeat(known.first[codes] - stops + known.sizes[codes], known.sizes[codes])]
+    ends = np.concatenate(([0], stops))[np.cumsum(counts)]
+    return np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1
 
 
 def _segment(part: int, start: int, doc_ids: list, lengths: list, ids: list) -> pa.RecordBatch:
@@ -93,10 +133,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_column
     """
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_file)
+        known = run_ids(tokenizer_file)
         part, start, doc_ids, lengths, ids, held = TaskContext.get().partitionId(), 0, [], [], [], 0
         for batch in slices(batches, "text"):
-            new, sizes = encoded(batch.column("text"), tokenizer, end_id)
+            new, sizes = encoded(batch.column("text"), known, end_id)
             doc_ids.append(batch.column("doc_id").to_pylist())
             lengths.append(sizes)
             ids.append(new)
@@ -115,10 +155,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_column
 def read_segments(spark: SparkSession, path: str) -> DataFrame:
     """The segments below ``path`` with ``start``, the ids in all segments before."""
     stored = spark.read.schema(_SEGMENT_SCHEMA).parquet(path)
-    # One row for each range of documents that a task wrote.
+    # One row for each task that wrote, so it can be broadcast.
     parts = stored.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = parts.select("part", F.expr("sum(n) over (order by part) - n").alias("part_offset"))
-    return stored.join(before, "part").withColumn("start", F.col("part_offset") + F.col("part_start"))
+    return stored.join(F.broadcast(before), "part").withColumn("start", F.col("part_offset") + F.col("part_start"))
 
 
 def decoded_segment(row: dict) -> np.ndarray:
