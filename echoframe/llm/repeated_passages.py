@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,8 +65,8 @@ def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["anchor"])
 
 
-def _runs(repeated, with_text: bool):
-    """Runs of strings with one repeated anchor: anchor, hash of the run, and its place or its text."""
+def _runs(wanted: Broadcast, with_text: bool):
+    """Runs of strings with one anchor, if it is among those wanted: anchor, hash of the run, and its place or its text."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
@@ -78,7 +79,7 @@ def _runs(repeated, with_text: bool):
             starts = np.flatnonzero(starts_run)
             ends = np.append(starts[1:], len(anchors)) + LENGTH - 1
             own = anchors[starts]
-            keep = (own > 0) & may_hold(repeated.value, own)
+            keep = (own > 0) & may_hold(wanted.value, own)
             starts, ends, own = starts[keep], ends[keep], own[keep]
             columns = {"anchor": pa.array(own.view(np.int64)), "run": pa.array(hashes.of(starts, ends).view(np.int64))}
             if with_text:
@@ -86,7 +87,7 @@ def _runs(repeated, with_text: bool):
                 columns["body"] = pa.array([raw[a:b] for a, b in zip(starts, ends)], pa.binary())
             else:
                 row = np.searchsorted(offsets, starts, side="right") - 1
-                columns |= {"doc_id": batch.column("doc_id").take(pa.array(row)), "start": pa.array(starts - offsets[row])}
+                columns |= {"size": pa.array(ends - starts), "doc_id": batch.column("doc_id").take(pa.array(row)), "start": pa.array(starts - offsets[row])}
             yield pa.RecordBatch.from_pydict(columns)
     return run
 
@@ -148,10 +149,18 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     """(doc_id, from, to): byte ranges of ``docs`` (doc_id, text) covered by repeated strings. They may overlap."""
     anchors = docs.mapInArrow(_anchors, "anchor long").groupBy("anchor").count().where("count > 1")
     repeated = bit_table(written(anchors.select("anchor"), "passages-anchors"), "anchor")
-    places = written(docs.mapInArrow(_runs(repeated, False), "anchor long, run long, doc_id long, start long"), "passages-places")
-    runs = written(docs.mapInArrow(_runs(repeated, True), "anchor long, run long, body binary")
+    places = written(docs.mapInArrow(_runs(repeated, False), "anchor long, run long, size long, doc_id long, start long"),
+                     "passages-places")
+    by_run = places.groupBy("anchor", "run", "size").agg(F.count("*").alias("copies"))
+    by_anchor = written(by_run.groupBy("anchor").agg(
+        F.count("*").alias("n_runs"), F.min(F.col("copies")).alias("copies"), F.first("run").alias("run"), F.first("size").alias("size")),
+        "passages-by-anchor")
+    # Where all runs of an anchor are equal, they are repeated as a whole.
+    alike = by_anchor.where("n_runs = 1 and copies > 1").select("run", F.lit(0).cast("long").alias("from"), F.col("size").alias("to"))
+    mixed = bit_table(by_anchor.where("n_runs > 1 or copies = 1").select("anchor"), "anchor")
+    runs = written(docs.mapInArrow(_runs(mixed, True), "anchor long, run long, body binary")
                    .groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.first("body").alias("body")), "passages-runs")
-    crowded = written(runs.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor"), "passages-crowded")
+    crowded = written(by_anchor.where(F.col("n_runs") > CROWDED).select("anchor"), "passages-crowded")
 
     result = "run long, from long, to long"
     within = (runs.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
@@ -160,7 +169,7 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
                       .mapInArrow(_strings, "string long, run long, from long, copies long"), "passages-strings")
     shared = written(strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string"), "passages-shared")
     across = strings.join(shared, "string").select("run", "from", (F.col("from") + LENGTH).alias("to"))
-    found = written(within.union(across), "passages-found")
+    found = written(alike.union(within).union(across).distinct(), "passages-found")
     return places.join(found, "run").select("doc_id", (F.col("start") + F.col("from")).alias("from"),
                                             (F.col("start") + F.col("to")).alias("to"))
 
