@@ -229,9 +229,10 @@ def linked_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
         "key", "set_hash", "n", "place", F.coalesce("component", "set_hash").alias("group"))
     lists = written(lists, "join-lists")
     by_group = written(lists.groupBy("key", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"),
-                                                         F.max(F.col("n") - F.col("place")).alias("rest")), "join-groups")
+                                                         F.max(F.col("n") - F.col("place")).alias("rest"), F.count("*").alias("members")), "join-groups")
+    # The group with fewer members comes first, as its members are looked up first.
     apart = written(by_group.alias("a").join(by_group.alias("b"), "key").where(
-        f"a.group < b.group and 100 * a.most >= {percent} * b.least and 100 * b.most >= {percent} * a.least "
+        f"struct(a.members, a.group) < struct(b.members, b.group) and 100 * a.most >= {percent} * b.least and 100 * b.most >= {percent} * a.least "
         f"and least(a.rest, b.rest) * {100 + percent} >= {percent} * (a.least + b.least)")
         .select("key", F.col("a.group").alias("group"), F.col("b.group").alias("other")), "join-apart")
     pairs = (apart.join(lists, ["key", "group"]).alias("a")
