@@ -11,7 +11,7 @@ from echoframe.streaming.crawl_stream import (
 
 
 def _tweets_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return crawl_stream(spark, tables_dir, file_glob="tweets.parquet")
+    return crawl_stream(spark, f"{tables_dir}/tweets.parquet")
 
 
 def stream_latest_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:

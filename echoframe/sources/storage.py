@@ -7,7 +7,9 @@ configuration rather than the local ``os`` module.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from echoframe.session import work_dir
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -23,6 +25,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its success marker exists)."""
     return exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
@@ -34,3 +41,14 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+
+
+def written(frame: DataFrame, job: str) -> DataFrame:
+    """``frame`` written below ``spark.checkpoint.dir`` and read back.
+
+    Branches of a job then share one result, and a join over the plain scan can
+    be split where a key is hot, which Spark doesn't do right above an aggregate.
+    """
+    path = work_dir(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -28,19 +28,16 @@ from echoframe.operators.crawl_merge import CrawlTable
 from echoframe.sources import storage
 from echoframe.sources.tweets import TWEET_SCHEMA
 
-# How late a crawl may arrive after its post was created.
-LATENESS = "31 days"
 
-
-def crawl_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Crawl rows of the Parquet files landing in ``source_dir``."""
+def crawl_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Crawl rows of the Parquet files landing in the folder ``source``, or of the single file ``source``."""
     reader = spark.readStream.schema(TWEET_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    if not storage.is_folder(spark, source):  # streams read folders only
+        source, _, name = source.rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(source)
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -125,13 +122,12 @@ def _run_updates(agg: DataFrame, log: UpdateLog, checkpoint: str) -> None:
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each post once, from its first arriving crawl.
+    """Each post once, from its first arriving crawl, however late that is.
 
-    The de-duplication key carries ``created_at`` (equal in every crawl of a
-    post) so that state older than the lateness bound can be evicted.
+    The state keeps one key for each post, spread over the partitions, so no
+    post is dropped for arriving after newer ones.
     """
-    return (stream.withWatermark("created_at", LATENESS)
-            .dropDuplicates(["tweet_id", "created_at"]))
+    return stream.dropDuplicates(["tweet_id"])
 
 
 def run_hourly_volume(stream: DataFrame, root: str) -> DataFrame:

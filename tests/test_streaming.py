@@ -15,7 +15,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from conftest import assert_same_rows, data_root
+from table_checks import assert_same_rows, data_root
 from echoframe.operators.crawl_merge import CrawlTable
 from echoframe.plans import maintenance, streams
 from echoframe.streaming.crawl_stream import (
@@ -68,6 +68,25 @@ def test_hourly_volume_counts_repeated_rows_as_crawls_only(spark, waves):
     assert_same_rows(got, _tweets_view([first, second]), streams.STREAM_HOURLY_VOLUME_SQL)
 
 
+def test_posts_that_arrive_after_newer_ones_count(spark, waves):
+    """The crawls in six files, newest posts first, read one file at a time."""
+    raw = pd.concat(waves).sort_values("created_at", ascending=False)
+    source, size = tempfile.mkdtemp(prefix="crawls-"), -(-len(raw) // 6)
+    for k in range(6):
+        path = os.path.join(source, f"part-{k}.parquet")
+        raw.iloc[k * size:(k + 1) * size].to_parquet(path, index=False)
+        os.utime(path, (1_600_000_000 + k, 1_600_000_000 + k))
+    got = run_hourly_volume(crawl_stream(spark, source, max_files_per_trigger=1), tempfile.mkdtemp(prefix="stream-state-"))
+    assert_same_rows(got, _tweets_view([raw]), streams.STREAM_HOURLY_VOLUME_SQL)
+
+
+@pytest.mark.parametrize("job", [streams.stream_hourly_volume, streams.stream_daily_hashtag_counts, streams.stream_latest_tweets])
+def test_a_folder_table_gives_the_rows_of_a_single_file(spark, tables_dir, job):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    spark.read.parquet(f"{tables_dir}/tweets.parquet").repartition(3).write.parquet(f"{folder}/tweets.parquet")
+    assert sorted(map(str, job(spark, folder).collect())) == sorted(map(str, job(spark, tables_dir).collect()))
+
+
 def test_crawl_table_merge_is_order_free_and_idempotent(spark, waves):
     first, second = waves
     con = _tweets_view([first, second])
