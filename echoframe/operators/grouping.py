@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from echoframe.sources.storage import written
+
 
 def summary_aggs(measure: str, prefix: str | None = None) -> list[Column]:
     """mean, sum, min, max and sample std of ``measure``."""
@@ -30,15 +32,12 @@ def key_counts(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 
 
 def attach(rows: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join per-key ``stats`` onto ``rows`` (NULL keys match nothing)."""
-    return rows.join(stats, list(keys), "left")
-
+    """Left-join per-key ``stats`` onto ``rows`` (NULL keys match nothing).
 
-def attach_null_safe(rows: DataFrame, stats: DataFrame, key: str) -> DataFrame:
-    """Left-join on one key where a NULL key matches the NULL group."""
-    renamed = stats.withColumnRenamed(key, "_stat_key")
-    return (rows.join(renamed, rows[key].eqNullSafe(renamed["_stat_key"]), "left")
-            .drop("_stat_key"))
+    The statistics are written first, so both sides reach the join straight
+    from a shuffle and adaptive execution can split the rows of a hot key.
+    """
+    return rows.join(written(stats, "key-statistics"), list(keys), "left")
 
 
 def sample_std(values: Sequence[Column]) -> Column:
