@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import data_root
+from table_checks import data_root
 from echoframe.operators.ranking import dense_ranks
 from echoframe.plans import embeddings, post_fields, sketches, vectors
 from echoframe.sources.tweets import latest_crawl

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_checks import data_root
 from echoframe.sources.tweets import TWEET_COLUMNS, read_tweet_text, read_tweets, table_path, write_tweet_text
 
 

@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import crawls
+from table_checks import crawls
 from echoframe.functions.hashing import hashed_sequence, token_id
 from echoframe.operators.splits import temporal_fold
 from echoframe.plans import activity, content, labels, post_fields, trends
