@@ -66,8 +66,12 @@ def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _runs(wanted: Broadcast, with_text: bool):
-    """Runs of strings with one anchor, if it is among those wanted: anchor, hash of the run, and its place or its text."""
+    """Runs of strings with one anchor, if it is among those wanted: anchor, hash of the run, and its place or its text.
+
+    Texts are given once for each distinct run that a task meets.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given: set[int] = set()
         for batch in slices(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
             hashes = SpanHashes(data)
@@ -81,7 +85,11 @@ def _runs(wanted: Broadcast, with_text: bool):
             own = anchors[starts]
             keep = (own > 0) & may_hold(wanted.value, own)
             starts, ends, own = starts[keep], ends[keep], own[keep]
-            columns = {"anchor": pa.array(own.view(np.int64)), "run": pa.array(hashes.of(starts, ends).view(np.int64))}
+            found = hashes.of(starts, ends).view(np.int64)
+            if with_text:
+                new = [k for k, h in enumerate(found.tolist()) if h not in given and not given.add(h)]
+                starts, ends, own, found = starts[new], ends[new], own[new], found[new]
+            columns = {"anchor": pa.array(own.view(np.int64)), "run": pa.array(found)}
             if with_text:
                 raw = data.tobytes()
                 columns["body"] = pa.array([raw[a:b] for a, b in zip(starts, ends)], pa.binary())
@@ -107,42 +115,43 @@ def _stretches(strings: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated stretches (run, from, to) of runs that come sorted by anchor: anchor, run, copies, body."""
-    held: list[tuple[int, int, bytes]] = []
+    """Repeated stretches (run, from, to) of runs that come sorted by anchor: anchor, run, body. Equal runs count once."""
+    held: dict[int, bytes] = {}
     size, last = 0, None
 
     def compared() -> pa.RecordBatch:
-        lengths = np.array([len(body) for _, _, body in held])
+        lengths = np.array([len(body) for body in held.values()])
         ends = np.cumsum(lengths)
-        data = np.frombuffer(b"".join(body for _, _, body in held), np.uint8)
+        data = np.frombuffer(b"".join(held.values()), np.uint8)
         counts = lengths - LENGTH + 1
         first = np.cumsum(counts) - counts
         at = np.arange(counts.sum()) + np.repeat(ends - lengths - first, counts)
         _, which, n = np.unique(SpanHashes(data).windows(LENGTH)[at], return_inverse=True, return_counts=True)
-        repeated = (n[which] > 1) | np.repeat([copies > 1 for _, copies, _ in held], counts)
-        number, start, end = _stretches(repeated, first)
-        return pa.RecordBatch.from_arrays([pa.array(np.array([run for run, _, _ in held])[number]), pa.array(start), pa.array(end)],
+        number, start, end = _stretches(n[which] > 1, first)
+        return pa.RecordBatch.from_arrays([pa.array(np.array(list(held))[number]), pa.array(start), pa.array(end)],
                                           ["run", "from", "to"])
 
     for batch in batches:
-        for anchor, run, copies, body in zip(*(c.to_pylist() for c in batch.columns)):
+        for anchor, run, body in zip(*(c.to_pylist() for c in batch.columns)):
             if anchor != last and size >= CHUNK:
                 yield compared()
-                held, size = [], 0
-            held.append((run, copies, body))
-            size, last = size + len(body) - LENGTH + 1, anchor
+                held, size = {}, 0
+            if run not in held:
+                held[run] = body
+                size += len(body) - LENGTH + 1
+            last = anchor
     if held:
         yield compared()
 
 
 def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each string of each run (run, copies, body) as a row."""
+    """Each string of each run (run, body) as a row."""
     for batch in batches:
-        for run, copies, body in zip(*(c.to_pylist() for c in batch.columns)):
+        for run, body in zip(*(c.to_pylist() for c in batch.columns)):
             found = SpanHashes(np.frombuffer(body, np.uint8)).windows(LENGTH)
             n = len(found)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.full(n, run)), pa.array(np.arange(n)),
-                                              pa.array(np.full(n, copies))], ["string", "run", "from", "copies"])
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.full(n, run)), pa.array(np.arange(n))],
+                                             ["string", "run", "from"])
 
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
@@ -151,25 +160,23 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     repeated = bit_table(written(anchors.select("anchor"), "passages-anchors"), "anchor")
     places = written(docs.mapInArrow(_runs(repeated, False), "anchor long, run long, size long, doc_id long, start long"),
                      "passages-places")
-    by_run = places.groupBy("anchor", "run", "size").agg(F.count("*").alias("copies"))
-    by_anchor = written(by_run.groupBy("anchor").agg(
-        F.count("*").alias("n_runs"), F.min(F.col("copies")).alias("copies"), F.first("run").alias("run"), F.first("size").alias("size")),
-        "passages-by-anchor")
-    # Where all runs of an anchor are equal, they are repeated as a whole.
-    alike = by_anchor.where("n_runs = 1 and copies > 1").select("run", F.lit(0).cast("long").alias("from"), F.col("size").alias("to"))
-    mixed = bit_table(by_anchor.where("n_runs > 1 or copies = 1").select("anchor"), "anchor")
-    runs = written(docs.mapInArrow(_runs(mixed, True), "anchor long, run long, body binary")
-                   .groupBy("anchor", "run").agg(F.count("*").alias("copies"), F.first("body").alias("body")), "passages-runs")
+    by_run = written(places.groupBy("anchor", "run", "size").agg(F.count("*").alias("copies")), "passages-by-run")
+    # Runs that come up more than once are repeated as a whole.
+    whole = by_run.where("copies > 1").select("run", F.lit(0).cast("long").alias("from"), F.col("size").alias("to"))
+    by_anchor = written(by_run.groupBy("anchor").agg(F.count("*").alias("n_runs"), F.min("copies").alias("copies"))
+                        .where("n_runs > 1 or copies = 1"), "passages-by-anchor")
     crowded = written(by_anchor.where(F.col("n_runs") > CROWDED).select("anchor"), "passages-crowded")
 
+    # Texts are needed only where an anchor has runs that differ, or a run that may repeat within itself.
+    bodies = lambda anchors: docs.mapInArrow(_runs(bit_table(anchors, "anchor"), True), "anchor long, run long, body binary")
     result = "run long, from long, to long"
-    within = (runs.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-              .select("anchor", "run", "copies", "body").mapInArrow(_compared, result))
-    strings = written(runs.join(crowded, "anchor", "left_semi").select("run", "copies", "body")
-                      .mapInArrow(_strings, "string long, run long, from long, copies long"), "passages-strings")
-    shared = written(strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string"), "passages-shared")
+    within = (bodies(by_anchor).join(crowded, "anchor", "left_anti").repartition("anchor")
+              .sortWithinPartitions("anchor").select("anchor", "run", "body").mapInArrow(_compared, result))
+    strings = written(bodies(crowded).join(crowded, "anchor", "left_semi").dropDuplicates(["run"]).select("run", "body")
+                      .mapInArrow(_strings, "string long, run long, from long"), "passages-strings")
+    shared = written(strings.groupBy("string").count().where("count > 1").select("string"), "passages-shared")
     across = strings.join(shared, "string").select("run", "from", (F.col("from") + LENGTH).alias("to"))
-    found = written(alike.union(within).union(across).distinct(), "passages-found")
+    found = written(whole.union(within).union(across).distinct(), "passages-found")
     return places.join(found, "run").select("doc_id", (F.col("start") + F.col("from")).alias("from"),
                                             (F.col("start") + F.col("to")).alias("to"))
 
