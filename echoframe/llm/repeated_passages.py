@@ -156,15 +156,16 @@ def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """(doc_id, from, to): byte ranges of ``docs`` (doc_id, text) covered by repeated strings. They may overlap."""
-    anchors = docs.mapInArrow(_anchors, "anchor long").groupBy("anchor").count().where("count > 1")
-    repeated = bit_table(written(anchors.select("anchor"), "passages-anchors"), "anchor")
+    anchors = written(docs.mapInArrow(_anchors, "anchor long").groupBy("anchor").count().where("count > 1").select("anchor"),
+                      "passages-anchors")
+    repeated = bit_table(anchors, "anchor")
     places = written(docs.mapInArrow(_runs(repeated, False), "anchor long, run long, size long, doc_id long, start long"),
                      "passages-places")
     by_run = written(places.groupBy("anchor", "run", "size").agg(F.count("*").alias("copies")), "passages-by-run")
     # Runs that come up more than once are repeated as a whole.
     whole = by_run.where("copies > 1").select("run", F.lit(0).cast("long").alias("from"), F.col("size").alias("to"))
     by_anchor = written(by_run.groupBy("anchor").agg(F.count("*").alias("n_runs"), F.min("copies").alias("copies"))
-                        .where("n_runs > 1 or copies = 1"), "passages-by-anchor")
+                        .where("n_runs > 1 or copies = 1").join(anchors, "anchor", "left_semi"), "passages-by-anchor")
     crowded = written(by_anchor.where(F.col("n_runs") > CROWDED).select("anchor"), "passages-crowded")
 
     # Texts are needed only where an anchor has runs that differ, or a run that may repeat within itself.
