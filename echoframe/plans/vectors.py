@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from echoframe.functions.fields import is_empty_list, marker_filled
 from echoframe.functions.text import word_tokens
-from echoframe.operators.lookup import broadcast_if_small
 from echoframe.operators.vectors import smoothed_tfidf, term_counts, weighted_mean_vectors
 from echoframe.plans.sql_common import with_posts
+from echoframe.sources.storage import written
 from echoframe.sources.tweets import load_posts, load_tag_vectors
 
 log = logging.getLogger(__name__)
@@ -103,25 +103,26 @@ FROM (SELECT unnest(regexp_extract_all(lower(coalesce(hashtags, '') || ' ' || co
 GROUP BY token ORDER BY total DESC, token LIMIT {VOCABULARY_SIZE}""")
 
 
-def hashtag_embeddings(posts: DataFrame, tag_vectors: DataFrame, max_vector_rows: int = 2_000_000) -> DataFrame:
+def hashtag_embeddings(posts: DataFrame, tag_vectors: DataFrame) -> DataFrame:
     """(tweet_id, embedding, split): TF-IDF-weighted mean of hashtag word vectors.
 
     The per-post L2 norm cancels in the weighted mean, so raw weights are
     used. Posts that are no document, or have no token with a vector, get
-    zeros. The vector table is broadcast only after its row count is checked.
+    zeros.
     """
-    vectors = broadcast_if_small(tag_vectors.select("token", "vector"), max_vector_rows)
     weights = hashtag_tfidf(posts, normalise=False)
-    pooled = weighted_mean_vectors(weights, "tweet_id", "raw", vectors)
+    pooled = weighted_mean_vectors(weights, "tweet_id", "raw", tag_vectors.select("token", "vector"))
     zeros = F.array_repeat(F.lit(0.0), TAG_VECTOR_DIM)
     return (posts.select("tweet_id", "split").join(pooled, "tweet_id", "left")
             .select("tweet_id", F.coalesce("embedding", zeros).alias("embedding"), "split"))
 
 
 def hashtag_embedding_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per post, the TF-IDF-weighted mean of its hashtag words' vectors."""
-    posts = load_posts(spark, tables_dir)
-    return hashtag_embeddings(posts, load_tag_vectors(spark, tables_dir)).drop("split")
+    """Write the TF-IDF-weighted mean of each post's hashtag word vectors per split, and return the block."""
+    posts = written(load_posts(spark, tables_dir).select("tweet_id", "split", "hashtags"), "posts")
+    block = written(hashtag_embeddings(posts, load_tag_vectors(spark, tables_dir)), "hashtag-embeddings", by="split")
+    share_without_vector(block)
+    return block.drop("split")
 
 
 def share_without_vector(block: DataFrame) -> float:

@@ -43,12 +43,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
-def written(frame: DataFrame, job: str) -> DataFrame:
-    """``frame`` written below ``spark.checkpoint.dir`` and read back.
+def written(frame: DataFrame, job: str, by: str | None = None) -> DataFrame:
+    """``frame`` written below ``spark.checkpoint.dir``, in a folder per value of ``by`` if given, and read back.
 
     Branches of a job then share one result, and a join over the plain scan can
     be split where a key is hot, which Spark doesn't do right above an aggregate.
     """
     path = work_dir(frame.sparkSession, job)
-    frame.write.parquet(path)
+    frame.write.partitionBy(*([by] if by else [])).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
