@@ -13,7 +13,8 @@ import os
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, filterfalse
+from string import ascii_lowercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -50,21 +51,24 @@ class RunIds:
 
     def _forget(self) -> None:
         self._number: dict[str, int] = {}
-        self.ids, self.sizes, self.first = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._ids, self._sizes, self._first = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def numbers(self, runs: list[str]) -> np.ndarray:
-        """Where each of ``runs`` stands in ``sizes`` and ``first``, its place in ``ids``."""
+    def lists(self, runs: list[str]) -> pa.ListArray:
+        """The ids of each of ``runs``."""
         if len(self._number) > REMEMBERED:
             self._forget()
-        new = [run for run in runs if run not in self._number]
+        new = list(filterfalse(self._number.__contains__, runs))
         if new:
             found = [x.ids for x in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             sizes = np.array([len(x) for x in found])
-            self._number.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
-            self.first = np.concatenate((self.first, len(self.ids) + np.cumsum(sizes) - sizes))
-            self.sizes = np.concatenate((self.sizes, sizes))
-            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32)))
-        return np.fromiter(map(self._number.__getitem__, runs), np.int64, len(runs))
+            self._number.update(zip(new, range(len(self._sizes), len(self._sizes) + len(new))))
+            self._first = np.concatenate((self._first, len(self._ids) + np.cumsum(sizes) - sizes))
+            self._sizes = np.concatenate((self._sizes, sizes))
+            self._ids = np.concatenate((self._ids, np.fromiter(chain.from_iterable(found), np.uint32)))
+        number = np.fromiter(map(self._number.__getitem__, runs), np.int64, len(runs))
+        ends = np.concatenate(([0], np.cumsum(self._sizes[number])))
+        ids = self._ids[np.arange(ends[-1]) + np.repeat(self._first[number] - ends[:-1], np.diff(ends))]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
 
 
 @lru_cache(maxsize=1)
@@ -76,19 +80,35 @@ def run_ids(path: str) -> RunIds:
     return RunIds(Tokenizer.from_file(path))
 
 
-_LETTER = np.isin(np.arange(256), [ord(c) for c in "abcdefghijklmnopqrstuvwxyz"])
-_MARK = np.isin(np.arange(256), [ord(c) for c in ".,;:!?"])
+def _bytes(characters: str) -> np.ndarray:
+    """Which bytes are among ``characters``."""
+    return np.isin(np.arange(256), list(characters.encode()))
+
+
+_LETTER, _DIGIT = _bytes(ascii_lowercase), _bytes(digits)
+#: Not the bar, which stands inside special tokens.
+_MARK = _bytes(punctuation.replace("|", ""))
+_BEFORE_LETTER = _MARK & ~_bytes("'")
+
+
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """Where letters, digits and punctuation meet. An apostrophe stays with the letters after it, as in ``'s``."""
+    left, right = data[:-1], data[1:]
+    letter = _LETTER[left]
+    # Accented Latin letters: two bytes from C3 80 to C3 BF, but for the signs of multiplication and division.
+    letter[1:] |= (left[:-1] == 0xC3) & (left[1:] != 0x97) & (left[1:] != 0xB7)
+    return np.flatnonzero(letter & (_MARK | _DIGIT)[right] | (_BEFORE_LETTER | _DIGIT)[left] & _LETTER[right]) + 1
 
 
 def _runs(texts: pa.Array) -> pa.ListArray:
-    """Runs of characters without white space, in lower case, cut between a letter and a punctuation mark.
+    """Runs of characters without white space, in lower case, cut where letters, digits and punctuation meet.
 
     Texts with ``<|`` keep their case, as special tokens may be written in it.
     """
     data, offsets = text_bytes(texts)
     if b"<|" not in data.tobytes():
         data = LOWER[data]
-    cuts = np.flatnonzero(_LETTER[data[:-1]] & _MARK[data[1:]]) + 1
+    cuts = _cuts(data)
     spaced = pa.LargeStringArray.from_buffers(
         len(texts), pa.py_buffer(offsets + np.searchsorted(cuts, offsets)), pa.py_buffer(np.insert(data, cuts, ord(" "))))
     return pc.ascii_split_whitespace(spaced)
@@ -98,18 +118,15 @@ def encoded(texts: pa.Array, known: RunIds, end_id: int) -> tuple[np.ndarray, np
     """The ids of all ``texts`` in a row, each text closed by ``end_id``, and their lengths.
 
     Meant for tokenizers that ignore case, drop white space, and never join
-    letters and punctuation: ids then depend on one run of characters at a time.
+    letters with digits or punctuation, but for an apostrophe before letters:
+    ids then depend on one run of characters at a time.
     """
     pieces = _runs(texts)
     counts = pc.list_value_length(pieces).to_numpy(zero_copy_only=False).astype(np.int64)
     runs = pieces.flatten().dictionary_encode()
-    codes = known.numbers(runs.dictionary.to_pylist())[runs.indices.to_numpy()]
-
-    stops = np.cumsum(known.sizes[codes])
-    within = np.arange(stops[-1] if len(stops) else 0)
-    ids = known.ids[within + np.repeat(known.first[codes] - stops + known.sizes[codes], known.sizes[codes])]
-    ends = np.concatenate(([0], stops))[np.cumsum(counts)]
-    return np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1
+    ids = known.lists(runs.dictionary.to_numpy(zero_copy_only=False).tolist()).take(runs.indices)
+    ends = ids.offsets.to_numpy()[np.cumsum(counts)]
+    return np.insert(ids.flatten().to_numpy(), ends, end_id), np.diff(ends, prepend=0) + 1
 
 
 def _segment(part: int, start: int, doc_ids: list, lengths: list, ids: list) -> pa.RecordBatch:

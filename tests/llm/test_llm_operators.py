@@ -10,8 +10,10 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from echoframe.llm import (additive_model, clause_grammar, components, exact_copies, jaccard_join, licences,
                            phrase_index, repeated_passages, simple8b, source_mix, token_files, url_rules)
@@ -53,8 +55,6 @@ def test_packed_integers_round_trip():
 
 
 def test_token_files_hold_every_text_in_order(spark, docs, texts, tmp_path):
-    from tokenizers import Tokenizer
-
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     odd = docs.union(spark.createDataFrame([(90, "It's <|endoftext|> <|ENDOFTEXT|> e.g. a…, B.C!", "a", "", "")], DOCS))
     token_files.write_token_files(odd, str(tmp_path / "tokens"), file)
@@ -68,6 +68,19 @@ def test_token_files_hold_every_text_in_order(spark, docs, texts, tmp_path):
     assert token_files.read_documents(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_ids_of_runs_equal_ids_of_whole_texts():
+    """Made-up mixtures of letters, digits, marks, accents and special tokens, with and without spaces between."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    random, known, tokenizer = Random(5), token_files.run_ids(file), Tokenizer.from_file(file)
+    parts = ["a", "s", "'", "'s", "'LL", "re", "d", "E", "É", "é", "×", "÷", "ß", "Σ", "字", "1", "5", "²", "$$", "&", "|", "<|", "|>", "<", "=", "-", "…",
+             " ", "\n", "\u0301", "\u0338", "<|endoftext|>", "<|startoftext|>"]
+    texts = ["".join(random.choices(parts, k=random.randrange(14))) for _ in range(5_000)]
+    for k in range(0, len(texts), 100):
+        ids, sizes = token_files.encoded(pa.array(texts[k:k + 100]), known, 1)
+        want = [x.ids + [1] for x in tokenizer.encode_batch(texts[k:k + 100], add_special_tokens=False)]
+        assert ids.tolist() == [i for x in want for i in x] and sizes.tolist() == [len(x) for x in want]
+
+
 def test_exact_copies_keep_the_largest_id(docs, texts):
     groups = {t: [k for k, u in enumerate(texts) if (u or "") == t] for t in {u or "" for u in texts}}
     want = {(k, max(g), len(g)) for g in groups.values() if len(g) > 1 for k in g}
