@@ -32,6 +32,8 @@ from echoframe.session import work_dir
 END_ID = 1
 #: A segment closes at the first document end past this many ids.
 SEGMENT_IDS = 1 << 18
+#: Text bytes encoded at a time: the more, the fewer runs come up again in the next part.
+PART_BYTES = 6 << 20
 
 _SEGMENT_SCHEMA = ("part int, part_start long, n_ids long, doc_ids array<long>, lengths array<long>, "
                    "block_words array<int>, words binary")
@@ -152,7 +154,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_column
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = run_ids(tokenizer_file)
         part, start, doc_ids, lengths, ids, held = TaskContext.get().partitionId(), 0, [], [], [], 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", PART_BYTES):
             new, sizes = encoded(batch.column("text"), known, end_id)
             doc_ids.append(batch.column("doc_id").to_pylist())
             lengths.append(sizes)
