@@ -14,10 +14,12 @@ import tempfile
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, data_root
 from echoframe.operators.crawl_merge import CrawlTable
 from echoframe.plans import maintenance, streams
+from echoframe.sources.tweets import read_tweets
 from echoframe.streaming.crawl_stream import (
     UpdateLog, crawl_stream, run_daily_hashtag_counts, run_hourly_volume)
 
@@ -132,3 +134,16 @@ def test_update_log_snapshot_keeps_latest_values(spark):
     assert {r["k"]: r["c"] for r in log.current().collect()} == want
     assert log.compact(force=True) == 2
     assert {r["k"]: r["c"] for r in log.current().collect()} == want
+
+
+def test_crawls_that_arrive_late_for_a_merged_month_are_merged(spark, waves):
+    crawls = read_tweets(spark, os.path.join(data_root(), "sf0.001", "tweets.parquet"))
+    early = crawls.where(F.crc32(F.col("tweet_id").cast("string")) % 3 > 0)
+    table = CrawlTable(spark, tempfile.mkdtemp(prefix="table-"))
+    maintenance.merge_by_month(table, early)
+    assert table.current().count() < crawls.select("tweet_id").distinct().count()
+    maintenance.merge_by_month(table, crawls)
+    batches = table.committed_batches()
+    assert_same_rows(table.current(), _tweets_view(waves), maintenance.UPSERT_TWEET_CRAWLS_SQL)
+    maintenance.merge_by_month(table, crawls.repartition(3))
+    assert table.committed_batches() == batches
