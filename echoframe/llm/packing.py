@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from echoframe.llm.byte_text import row_of, slices
 from echoframe.llm.tables import table
-from echoframe.llm.token_files import END_ID, PART_BYTES, encoded, run_ids
+from echoframe.llm.token_files import END_ID, encoded, run_ids
 from echoframe.session import work_dir
 
 WINDOW = 2048
@@ -187,7 +187,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_i
         known = run_ids(tokenizer_file)
 
         def documents():
-            for batch in slices(batches, "text", PART_BYTES):
+            for batch in slices(batches, "text"):
                 ids, lengths = encoded(batch.column("text"), known, end_id)
                 ends = np.cumsum(lengths)
                 for doc_id, end, n in zip(batch.column("doc_id").to_pylist(), ends.tolist(), lengths.tolist()):

@@ -28,6 +28,8 @@ from echoframe.llm.tables import table, written
 
 #: Text bytes aligned at a time: the more, the fewer runs come up again in the next part.
 PART_BYTES = 6 << 20
+#: Runs encoded at a time, as tokenizers return large objects.
+ENCODED = 20_000
 #: A pair of ids is one number: the first times this, plus the second.
 PAIR = 1 << 32
 
@@ -45,10 +47,13 @@ class Encoder:
     tokens: pa.Array
 
     def lists(self, runs: list[str]) -> pa.ListArray:
-        ids = self.encode(runs)
-        ends = np.cumsum([0, *map(len, ids)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                        pa.array(np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])))
+        sizes, values = [0], []
+        for start in range(0, len(runs), ENCODED):
+            ids = self.encode(runs[start:start + ENCODED])
+            sizes += map(len, ids)
+            values.append(np.fromiter(chain.from_iterable(ids), np.int32))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()),
+                                        pa.array(np.concatenate([np.zeros(0, np.int32), *values])))
 
 
 def _byte_of_character() -> dict[str, int]:
