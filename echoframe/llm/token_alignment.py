@@ -232,7 +232,7 @@ def document_links(docs: DataFrame, byte_file: str, piece_file: str, id_column:
             links = found.per_run(pa.array(pair))
             groups = found.per_document(np.diff(links.offsets.to_numpy()))
             counted = (pa.table({"doc": np.repeat(np.arange(n), groups), "pair": links.take(runs).flatten()})
-                       .group_by(["doc", "pair"], use_threads=False).aggregate([([], "count_all")]))
+                       .group_by(["doc", "pair"]).aggregate([([], "count_all")]).sort_by("doc"))
             sizes = np.bincount(counted["doc"].to_numpy(), minlength=n)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": doc_id, "n_a": found.per_document(np.diff(found.a.offsets.to_numpy())),
