@@ -14,7 +14,7 @@ def _hooked(edges: DataFrame, larger: bool) -> DataFrame:
         around = edges.union(edges.select("b", "a"))
     else:
         around = edges.select(F.greatest("a", "b"), F.least("a", "b"))
-    around = written(around.toDF("node", "other"), "component-sides")
+    around = around.toDF("node", "other")
     least = written(around.groupBy("node").agg(F.min("other").alias("least"))
                     .withColumn("least", F.least("node", "least")), "component-least")
     moved = around.join(least, "node").where("other > node" if larger else "other <> least").select("other", "least")
@@ -23,18 +23,23 @@ def _hooked(edges: DataFrame, larger: bool) -> DataFrame:
     return written(moved.toDF("a", "b").where("a <> b").distinct(), "component-edges")
 
 
+def _finished(edges: DataFrame) -> bool:
+    """Whether every node has one edge, to a node that has none of its own."""
+    ends = edges.select("a", F.lit(1).alias("own")).union(edges.select("b", F.lit(0)))
+    nodes = ends.groupBy("a").agg(F.sum("own").alias("own"), F.min("own").alias("least"))
+    return nodes.where("own > 1 or own > 0 and least = 0").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b): the least node it is linked with.
 
-    Alternates two kinds of rounds until nothing moves, which takes about the
-    logarithm of the longest chain. Loops and repeated edges do no harm; nodes
-    without an edge to another node are left out.
+    Alternates two kinds of rounds until all edges lead to the least node of
+    their component, which takes about the logarithm of the longest chain. Loops
+    and repeated edges do no harm; nodes that are the least of their component,
+    or without an edge to another node, are left out.
     """
-    edges = written(edges.toDF("a", "b").where("a <> b").distinct(), "component-edges")
-    state = None
-    while True:
+    edges = edges.toDF("a", "b").where("a <> b")
+    edges = written(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "component-edges")
+    while not _finished(edges):
         edges = _hooked(_hooked(edges, larger=True), larger=False)
-        new = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if new == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        state = new
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

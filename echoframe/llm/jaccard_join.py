@@ -37,6 +37,8 @@ MOST_SMALL = 26
 #: log2 of the number of counters that tell common shingles from rare ones.
 COUNTER_BITS = 20
 _SLICES = 64
+#: Text bytes turned into shingles at a time, as they take many times their size.
+PART_BYTES = 1 << 20
 
 
 def needed(a, b, percent: int):
@@ -65,7 +67,7 @@ def _measured(words: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(1 << COUNTER_BITS, np.uint32)
         names = ["doc_id", "set_hash", "n", "slice", "counts"]
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", PART_BYTES):
             sets = shingle_sets(batch.column("text"), words)
             if sets:
                 counters += np.bincount(np.concatenate(sets) >> np.uint64(64 - COUNTER_BITS), minlength=len(counters)).astype(np.uint32)
@@ -130,7 +132,7 @@ def _lookup_keys(words: int, percent: int, limit: int, common: np.ndarray, share
     table ``shared``, only keys that may be in it are returned.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", PART_BYTES):
             keys, widths, owners, sizes, places = [], [], [], [], []
 
             def add(found, width, owner, size, place):
@@ -176,7 +178,7 @@ def _possible(a: str, b: str, percent: int) -> str:
 def _similar(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those ``pairs`` (a, b) of set hashes whose sets are similar, by their texts (set_hash, text)."""
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text_b"):
+        for batch in slices(batches, "text_b", PART_BYTES):
             own: dict[int, np.ndarray] = {}
             for name in "ab":
                 hashes = batch.column(name).to_pylist()
@@ -239,7 +241,8 @@ def linked_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
              .join(lists.alias("b"), F.expr("a.key = b.key and a.other = b.group")).where(_possible("a", "b", percent))
              .select(F.col("a.set_hash").alias("a"), F.col("b.set_hash").alias("b")).distinct())
     more = written(_similar(written(pairs, "join-pairs"), texts, words, percent), "join-links")
-    groups = components(links.union(more))
+    if not more.isEmpty():
+        groups = components(groups.toDF("a", "b").union(more))
 
     members = written(nodes.join(groups, F.col("set_hash") == F.col("node"), "left")
                       .select("set_hash", "n", "doc_id", F.coalesce("component", "set_hash").alias("group")), "join-members")
