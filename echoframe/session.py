@@ -20,7 +20,7 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Streaming de-duplication keeps a month of post keys; RocksDB holds that
+    # Streams keep a key for every post; RocksDB holds that
     # state off the JVM heap, and changelog checkpointing writes only the
     # changes of each micro-batch.
     "spark.sql.streaming.stateStore.providerClass":
