@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echoframe.llm.byte_text import row_of, slices
-from echoframe.llm.tables import table
+from echoframe.llm.tables import table, written
 from echoframe.llm.token_files import END_ID, encoded, run_ids
-from echoframe.session import work_dir
 
 WINDOW = 2048
 #: Partly filled windows that a task holds; beyond it, they are filled up with cut pieces.
@@ -229,7 +228,5 @@ def read_pieces(sequences: DataFrame) -> DataFrame:
 
 def packing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all ``documents`` into written sequences, and describe the pieces that are read back."""
-    path = work_dir(spark, "packed-sequences")
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pack_documents(table(spark, tables_dir, "documents"), tokenizer_file).write.parquet(path)
-    return read_pieces(spark.read.schema(_SEQUENCE_SCHEMA).parquet(path))
+    return read_pieces(written(pack_documents(table(spark, tables_dir, "documents"), tokenizer_file), "packed-sequences"))

@@ -8,15 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from echoframe.session import work_dir
+from echoframe.sources.storage import written
 
-
-def written(frame: DataFrame, job: str) -> DataFrame:
-    """``frame`` written below ``spark.checkpoint.dir`` and read back."""
-    spark = frame.sparkSession
-    path = work_dir(spark, job)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+__all__ = ["table", "written"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

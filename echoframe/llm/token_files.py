@@ -27,6 +27,7 @@ from echoframe.llm import simple8b
 from echoframe.llm.byte_text import LOWER, slices, text_bytes
 from echoframe.llm.tables import table
 from echoframe.session import work_dir
+from echoframe.sources.storage import free_path, is_complete
 
 #: Ends each document in the files.
 END_ID = 1
@@ -206,7 +207,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def token_file_report(spark: SparkSession, tables_dir: str, docs: DataFrame | None = None) -> DataFrame:
     """Write all ``documents`` (or ``docs``) as token files, and describe what is read back."""
-    path = work_dir(spark, "token-files")
+    path = free_path(spark, work_dir(spark, "token-files"))
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    write_token_files(table(spark, tables_dir, "documents") if docs is None else docs, path, tokenizer_file)
+    if not is_complete(spark, path):
+        write_token_files(table(spark, tables_dir, "documents") if docs is None else docs, path, tokenizer_file)
     return read_documents(spark, path)
