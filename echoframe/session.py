@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections import Counter
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,10 @@ BASE_CONF = {
 }
 
 
+#: Session setting with the name of the current run, see :func:`start_run`.
+RUN_NAME = "spark.echoframe.run"
+
+
 def build_session(
     app_name: str = "echoframe",
     master: str | None = None,
@@ -76,7 +81,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+_numbers: Counter[tuple[str, str]] = Counter()
+
+
+def start_run(spark: SparkSession, name: str) -> None:
+    """Name the jobs that follow, so that the same jobs under the same name go on where they stopped.
+
+    Their folders then depend on the name and the order of the jobs alone. Give
+    each job, or fixed series of jobs, a name of its own, and start it with this
+    call both the first time and after a stop.
+    """
+    spark.conf.set(RUN_NAME, name)
+    _numbers.clear()
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the checkpoint root."""
-    root = checkpoint_root(spark)
-    return os.path.join(root, "echoframe", job, uuid.uuid4().hex)
+    """A folder for ``job`` under the checkpoint root: a fresh one, or the same one again in a named run."""
+    root = os.path.join(checkpoint_root(spark), "echoframe")
+    run = spark.conf.get(RUN_NAME, None)
+    if not run:
+        return os.path.join(root, job, uuid.uuid4().hex)
+    _numbers[run, job] += 1
+    return os.path.join(root, "runs", run, f"{job}-{_numbers[run, job]}")

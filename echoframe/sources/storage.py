@@ -43,12 +43,27 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def free_path(spark: SparkSession, path: str, last: str = "") -> str:
+    """``path``, or one like it, that is complete or not there yet: half-written folders stay as they are.
+
+    ``last`` is the part of the folder that is written last.
+    """
+    tries = 0
+    found = path
+    while exists(spark, found) and not is_complete(spark, f"{found}{last}"):
+        tries += 1
+        found = f"{path}-again{tries}"
+    return found
+
+
 def written(frame: DataFrame, job: str, by: str | None = None) -> DataFrame:
     """``frame`` written below ``spark.checkpoint.dir``, in a folder per value of ``by`` if given, and read back.
 
     Branches of a job then share one result, and a join over the plain scan can
     be split where a key is hot, which Spark doesn't do right above an aggregate.
+    In a named run, what an earlier attempt has written is read and not computed again.
     """
-    path = work_dir(frame.sparkSession, job)
-    frame.write.partitionBy(*([by] if by else [])).parquet(path)
+    path = free_path(frame.sparkSession, work_dir(frame.sparkSession, job))
+    if not is_complete(frame.sparkSession, path):
+        frame.write.partitionBy(*([by] if by else [])).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from table_checks import assert_same_rows, data_root
 from echoframe.operators.crawl_merge import CrawlTable
 from echoframe.plans import maintenance, streams
+from echoframe.session import RUN_NAME, start_run
+from echoframe.sources.storage import written
 from echoframe.sources.tweets import read_tweets
 from echoframe.streaming.crawl_stream import (
     UpdateLog, crawl_stream, run_daily_hashtag_counts, run_hourly_volume)
@@ -147,3 +149,43 @@ def test_crawls_that_arrive_late_for_a_merged_month_are_merged(spark, waves):
     assert_same_rows(table.current(), _tweets_view(waves), maintenance.UPSERT_TWEET_CRAWLS_SQL)
     maintenance.merge_by_month(table, crawls.repartition(3))
     assert table.committed_batches() == batches
+
+
+def test_latest_crawl_counts_in_any_order_of_arrival(spark, odd_dir):
+    """Crawls of one post with other hashtags, latest first, read one file at a time."""
+    raw = pd.read_parquet(os.path.join(odd_dir, "tweets.parquet")).sort_values("crawled_at", ascending=False)
+    source, size = tempfile.mkdtemp(prefix="crawls-"), -(-len(raw) // 3)
+    for k in range(3):
+        path = os.path.join(source, f"part-{k}.parquet")
+        raw.iloc[k * size:(k + 1) * size].to_parquet(path, index=False)
+        os.utime(path, (1_600_000_000 + k, 1_600_000_000 + k))
+    got = run_daily_hashtag_counts(crawl_stream(spark, source, max_files_per_trigger=1), tempfile.mkdtemp(prefix="stream-state-"))
+    assert_same_rows(got, _tweets_view([raw]), streams.STREAM_DAILY_HASHTAG_COUNTS_SQL)
+
+
+def test_a_named_run_goes_on_where_it_stopped(spark, tables_dir):
+    posts = read_tweets(spark, os.path.join(tables_dir, "tweets.parquet"))
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            calls.add(len(part))
+            yield part
+
+    def job(stop):
+        first = written(posts.select("tweet_id").mapInPandas(counted, "tweet_id long"), "first")
+        if stop:
+            raise KeyboardInterrupt
+        return written(first.distinct(), "second").count(), streams.stream_daily_hashtag_counts(spark, tables_dir).count()
+
+    try:
+        start_run(spark, "nightly")
+        with pytest.raises(KeyboardInterrupt):
+            job(stop=True)
+        once = calls.value
+        start_run(spark, "nightly")
+        found = job(stop=False)
+        start_run(spark, "nightly")
+        assert job(stop=False) == found and calls.value == once == posts.count()
+    finally:
+        spark.conf.unset(RUN_NAME)

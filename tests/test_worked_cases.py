@@ -311,3 +311,13 @@ def test_text_concat_keeps_markers_and_two_separators(spark):
          "mentions": None, "urls": "null;"},
     ])
     assert by_id(post_fields.concat_text_fields(posts), "name", "text") == {1: ("", "aa  null;")}
+
+
+def test_stop_words_go_from_entity_text_only_in_their_own_case(spark):
+    # Made-up entity fields.
+    posts = spark.createDataFrame([(1, "the virus of The Who:x:-1;and us:y:-2;"), (2, "null;"), (3, None), (4, "the:x:-1;"), (5, "a a mask:m:-1;")],
+                                  "tweet_id long, entities string")
+    got = {r.tweet_id: r.text for r in content.entity_text_without_stop_words(posts).collect()}
+    assert got == {1: "virus The Who us", 2: "null", 3: "null", 4: "", 5: "mask"}
+    kept = content.entity_text_without_stop_words(posts, ["mask", "virus"]).collect()
+    assert {r.tweet_id: r.text for r in kept}[5] == "a a"
