@@ -7,8 +7,8 @@ Three continuous jobs read crawl files as they land:
   nothing, and rows arriving after a later crawl of the same post lose;
 * hourly volume -- crawl rows per creation hour, and distinct posts per
   creation hour after a stateful de-duplication on hour and ``tweet_id``;
-* daily hashtag word counts -- what each post's latest crawl adds per (date,
-  token); a later crawl takes back what the one before it added.
+* daily hashtag word counts -- counts per (date, token) over each post's latest
+  crawl, which is kept in the state and written whenever it changes.
 
 Counts are kept in Spark's state store (restart-safe through the
 checkpoint location) and emitted in update mode: each micro-batch writes
@@ -19,12 +19,8 @@ same rows, so nothing is lost or doubled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from echoframe.functions import calendar
 from echoframe.functions.text import list_word_tokens
@@ -125,57 +121,6 @@ def _run_updates(agg: DataFrame, log: UpdateLog, checkpoint: str) -> None:
     log.compact()
 
 
-class ChangeLog(UpdateLog):
-    """Keyed changes written per epoch; the current ``column`` of a key is the sum of all its changes."""
-
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], column: str, compact_after: int = 100):
-        super().__init__(spark, root, keys, compact_after)
-        self.column = column
-
-    def write(self, batch: DataFrame, epoch: int) -> None:
-        super().write(self._summed(batch), epoch)
-
-    def _summed(self, changes: DataFrame) -> DataFrame:
-        return changes.groupBy(*self.keys).agg(F.sum(self.column).alias(self.column)).where(F.col(self.column) != 0)
-
-    def current(self) -> DataFrame:
-        base, epochs = self._pending()
-        paths = [f"{self.root}/epoch={e}" for e in epochs] + ([] if base is None else [f"{self.root}/snapshot={base}"])
-        if not paths:
-            raise FileNotFoundError(f"no committed epoch under {self.root}")
-        return self._summed(self.spark.read.parquet(*paths).select(*self.keys, self.column))
-
-
-def _word_changes(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new crawls of a post change in the counts by day and word, given the latest crawl so far."""
-    before = state.get if state.exists else None
-    latest = before
-    for part in parts:
-        row = part.loc[part["crawled"].idxmax()]
-        if latest is None or row["crawled"] > latest[0]:
-            latest = (int(row["crawled"]), int(row["day"]), row["words"])
-    if latest == before:
-        return
-    state.update(latest)
-    if before is None or before[1:] != latest[1:]:
-        changes = [(day, word, sign) for sign, crawl in ((-1, before), (1, latest)) if crawl
-                   for _, day, words in [crawl] for word in words.split()]
-        yield pd.DataFrame(changes, columns=["day", "token", "c"])
-
-
-def word_changes(stream: DataFrame) -> DataFrame:
-    """(day, token, c): changes in the number of hashtag words per day, each post counted by its latest crawl.
-
-    The state keeps the latest crawl of each post, so crawls may come late and
-    in any order.
-    """
-    crawls = stream.select("tweet_id", F.unix_micros("crawled_at").alias("crawled"), F.unix_date(calendar.date()).alias("day"),
-                           F.array_join(list_word_tokens("hashtags"), " ").alias("words"))
-    return crawls.groupBy("tweet_id").applyInPandasWithState(
-        _word_changes, "day int, token string, c long", "crawled long, day int, words string", "update",
-        GroupStateTimeout.NoTimeout)
-
-
 def run_hourly_volume(stream: DataFrame, root: str) -> DataFrame:
     """(hour_start, posts, crawl_rows) per creation hour, from the whole stream."""
     hour_start = F.date_trunc("hour", "created_at").alias("hour_start")
@@ -192,7 +137,14 @@ def run_hourly_volume(stream: DataFrame, root: str) -> DataFrame:
 
 
 def run_daily_hashtag_counts(stream: DataFrame, root: str) -> DataFrame:
-    """(date, token, c): hashtag word occurrences per creation date, each post counted by its latest crawl."""
-    log = ChangeLog(stream.sparkSession, f"{root}/counts", ["day", "token"], "c")
-    _run_updates(word_changes(stream), log, f"{root}/_checkpoints/counts")
-    return log.current().select(F.date_from_unix_date("day").alias("date"), "token", "c")
+    """(date, token, c): hashtag word occurrences per creation date, each post counted by its latest crawl.
+
+    The state keeps the latest crawl of each post, and each micro-batch writes
+    the posts that it changed. Counting what is written last for each post thus
+    takes back whatever an earlier crawl had, in any order of arrival.
+    """
+    latest = F.max_by(F.struct(calendar.date().alias("date"), "hashtags"), "crawled_at").alias("latest")
+    log = UpdateLog(stream.sparkSession, f"{root}/posts", ["tweet_id"])
+    _run_updates(stream.groupBy("tweet_id").agg(latest), log, f"{root}/_checkpoints/posts")
+    return (log.current().select("latest.date", F.explode(list_word_tokens("latest.hashtags")).alias("token"))
+            .groupBy("date", "token").agg(F.count(F.lit(1)).alias("c")))
