@@ -8,7 +8,9 @@ context has a weight, learned from labelled documents, and a document is scored
 by the weighted clauses in it, not by single words.
 
 Insults are partly learned too: beginnings of words that occur in toxic
-documents and hardly anywhere else.
+documents and hardly anywhere else. Beginnings that clean documents use in
+passing, and toxic ones again and again, are hints: a context of their own,
+whose weight makes several of them count and a single one not.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from echoframe.llm.tables import table
 #: A document is toxic from this probability on.
 THRESHOLD = 0.5
 
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
+OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, HINT = range(7)
 #: Known words of each class, in English, German, French and Spanish.
 WORDS = {
     INSULT: "idiot idiots moron morons stupid dumb pathetic worthless disgusting loser losers scum trash clown clowns "
@@ -45,6 +47,11 @@ STEM_BYTES = (4, 5, 6, 8)
 #: at most one clean document for so many toxic ones.
 STEM_SUPPORT = 9
 STEM_PURITY = 50
+#: A beginning is a hint if so many toxic documents have it in ``HINT_WORDS``
+#: words or more, and at most one clean document for so many toxic ones does.
+HINT_SUPPORT = 9
+HINT_PURITY = 8
+HINT_WORDS = 3
 
 _WORD = word_bytes(alphanumeric=True)
 _WORD[ord("'")] = True
@@ -55,20 +62,23 @@ _CLAUSE_END = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n"])
 # clause ends.
 _FOLLOWED = (TARGET, NEGATION, REPORT)
 _STATES = list(product((0, 1), repeat=len(_FOLLOWED) + 1))  # the last: an insult or threat has come up
-CONTEXTS = 2 * 2 ** len(_FOLLOWED) + 1
+#: Insults and threats by what came before them, then a target after them, then hints.
+CONTEXTS = 2 * 2 ** len(_FOLLOWED) + 2
 
 
 def _composed() -> tuple[np.ndarray, np.ndarray]:
     """Next state and emitted context (-1: none) by state and word class, of all transducers together."""
-    step, emit = np.zeros((len(_STATES), 6), int), np.full((len(_STATES), 6), -1)
+    step, emit = np.zeros((len(_STATES), 7), int), np.full((len(_STATES), 7), -1)
     for number, state in enumerate(_STATES):
-        for word in range(6):
+        for word in range(7):
             seen = [int(bit or word == kind) for bit, kind in zip(state, _FOLLOWED)]
             step[number, word] = _STATES.index((*seen, int(state[-1] or word in (INSULT, THREAT))))
             if word in (INSULT, THREAT):
                 emit[number, word] = (word == THREAT) * 8 + int("".join(map(str, state[:-1])), 2)
             elif word == TARGET and state[-1]:
-                emit[number, word] = CONTEXTS - 1  # whom the insult is aimed at comes after it
+                emit[number, word] = CONTEXTS - 2  # whom the insult is aimed at comes after it
+            elif word == HINT:
+                emit[number, word] = CONTEXTS - 1
     return step, emit
 
 
@@ -87,20 +97,22 @@ class Lexicon:
     words: np.ndarray
     classes: np.ndarray
     stems: dict[int, np.ndarray]
+    hints: dict[int, np.ndarray]
 
     @classmethod
     def known(cls) -> Lexicon:
         words = [(w, kind) for kind, listed in WORDS.items() for w in listed.split()]
         hashes, order = np.unique(_hash_of([w for w, _ in words]), return_index=True)
-        return cls(hashes, np.array([words[k][1] for k in order]), {})
+        return cls(hashes, np.array([words[k][1] for k in order]), {}, {})
 
     def classify(self, hashes: SpanHashes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         own = hashes.of(starts, ends)
         place = np.minimum(np.searchsorted(self.words, own), len(self.words) - 1)
         found = np.where(self.words[place] == own, self.classes[place], OTHER)
-        for size, stems in self.stems.items():
-            long = np.flatnonzero((found == OTHER) & (ends - starts >= size))
-            found[long[np.isin(hashes.of(starts[long], starts[long] + size), stems)]] = INSULT
+        for kind, learned in ((INSULT, self.stems), (HINT, self.hints)):
+            for size, stems in learned.items():
+                long = np.flatnonzero((found == OTHER) & (ends - starts >= size))
+                found[long[np.isin(hashes.of(starts[long], starts[long] + size), stems)]] = kind
         return found
 
 
@@ -111,8 +123,8 @@ def contexts(data: np.ndarray, offsets: np.ndarray, lexicon: Lexicon) -> np.ndar
     classes = lexicon.classify(SpanHashes(data), starts, ends)
     rows, clauses = row_of(first), np.cumsum(_CLAUSE_END[data])[starts] if len(starts) else starts
     counts = np.zeros((len(offsets) - 1, CONTEXTS))
-    # Only clauses with an insult or threat can emit anything.
-    hits = np.flatnonzero((classes == INSULT) | (classes == THREAT))
+    # Only clauses with an insult, threat or hint can emit anything.
+    hits = np.flatnonzero(np.isin(classes, (INSULT, THREAT, HINT)))
     place = np.stack((rows, clauses))
     begin = np.searchsorted(clauses + rows, (clauses + rows)[hits], side="left")
     walked = -1
@@ -132,42 +144,52 @@ def contexts(data: np.ndarray, offsets: np.ndarray, lexicon: Lexicon) -> np.ndar
 
 
 def _stem_hashes(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each stem length, the distinct (row, hash of a word beginning)."""
+    """For each stem length, the word beginnings of each text by hash, once a text, and the number of words with them."""
     data = LOWER[data]
     starts, ends, first = word_spans(data, offsets, _WORD)
     hashes, rows = SpanHashes(data), row_of(first)
     for size in STEM_BYTES:
         long = ends - starts >= size
         found = hashes.of(starts[long], starts[long] + size)
-        _, once = np.unique(found + mixed(rows[long].astype(np.uint64) + np.uint64(1)), return_index=True)
-        yield size, rows[long][once], found[once]
+        _, once, words = np.unique(found + mixed(rows[long].astype(np.uint64) + np.uint64(1)), return_index=True, return_counts=True)
+        yield size, found[once], words
 
 
-def learned_stems(fitting: DataFrame) -> dict[int, np.ndarray]:
-    """Word beginnings that mark toxic documents, from (doc_id, text, label)."""
+def learned_stems(fitting: DataFrame) -> tuple[dict[int, np.ndarray], dict[int, np.ndarray]]:
+    """Word beginnings that mark toxic documents, and those that hint at them, from (doc_id, text, label)."""
     def counted(wanted: dict[int, np.ndarray] | None):
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):
-                for size, _, found in _stem_hashes(*text_bytes(batch.column("text"))):
-                    kept = found if wanted is None else found[np.isin(found, wanted[size])]
-                    stems, n = np.unique(kept, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), size, np.int32)), pa.array(stems.view(np.int64)), pa.array(n)],
-                                                     ["size", "stem", "n"])
+                for size, found, words in _stem_hashes(*text_bytes(batch.column("text"))):
+                    if wanted is not None:
+                        known = np.isin(found, wanted[size])
+                        found, words = found[known], words[known]
+                    stems, place, n = np.unique(found, return_inverse=True, return_counts=True)
+                    often = np.bincount(place, words >= HINT_WORDS, len(stems)).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), size, np.int32)), pa.array(stems.view(np.int64)),
+                                                      pa.array(n), pa.array(often)], ["size", "stem", "n", "often"])
         return run
 
-    def totals(label: int, least: int, wanted: dict[int, np.ndarray] | None = None) -> dict[int, dict[int, int]]:
-        found = (fitting.where(F.col("label") == label).select("text").mapInArrow(counted(wanted), "size int, stem long, n long")
-                 .groupBy("size", "stem").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow().to_pydict())
-        out: dict[int, dict[int, int]] = {size: {} for size in STEM_BYTES}
-        for size, stem, n in zip(found["size"], found["stem"], found["n"]):
-            out[size][stem] = n
+    def totals(label: int, least: int, wanted: dict[int, np.ndarray] | None = None) -> dict[int, dict[int, tuple[int, int]]]:
+        found = (fitting.where(F.col("label") == label).select("text")
+                 .mapInArrow(counted(wanted), "size int, stem long, n long, often long")
+                 .groupBy("size", "stem").agg(F.sum("n").alias("n"), F.sum("often").alias("often"))
+                 .where(F.col("n") >= least).toArrow().to_pydict())
+        out: dict[int, dict[int, tuple[int, int]]] = {size: {} for size in STEM_BYTES}
+        for size, stem, n, often in zip(found["size"], found["stem"], found["n"], found["often"]):
+            out[size][stem] = n, often
         return out
 
-    toxic = totals(1, STEM_SUPPORT)
+    toxic = totals(1, min(STEM_SUPPORT, HINT_SUPPORT))
     keys = {size: np.array(sorted(found), np.int64).view(np.uint64) for size, found in toxic.items()}
     clean = totals(0, 1, keys)
-    return {size: np.array([s for s, n in found.items() if clean[size].get(s, 0) * STEM_PURITY <= n], np.int64).view(np.uint64)
-            for size, found in toxic.items()}
+
+    def chosen(which: int, support: int, purity: int) -> dict[int, np.ndarray]:
+        return {size: np.array([stem for stem, n in found.items() if n[which] >= support
+                                and clean[size].get(stem, (0, 0))[which] * purity <= n[which]], np.int64).view(np.uint64)
+                for size, found in toxic.items()}
+
+    return chosen(0, STEM_SUPPORT, STEM_PURITY), chosen(1, HINT_SUPPORT, HINT_PURITY)
 
 
 @dataclass
@@ -190,7 +212,7 @@ def _fit_weights(counts: np.ndarray, labels: np.ndarray, penalty: float = 0.1) -
 
     The prior counts every insult or threat as toxic and negated or reported ones as less so.
     """
-    prior = np.array([-4.0] + [6.0 / (1 + bin(k & 3).count("1")) for k in range(CONTEXTS - 1)] + [1.0])
+    prior = np.array([-4.0] + [6.0 / (1 + bin(k & 3).count("1")) for k in range(CONTEXTS - 2)] + [1.0, 1.0])
     inputs, weights = np.column_stack((np.ones(len(counts)), np.log1p(counts))), prior.copy()
     for _ in range(30):
         chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
@@ -204,7 +226,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Cl
     """A model of ``labels.toxic``, from at most ``rows`` documents. Without labels, the prior weights hold."""
     fitting = fitting_documents(docs, labels, "toxic", rows)
     lexicon = Lexicon.known()
-    lexicon.stems = learned_stems(fitting)
+    lexicon.stems, lexicon.hints = learned_stems(fitting)
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

@@ -194,3 +194,21 @@ def test_licence_notices_are_named(spark, docs):
     both = docs.select("doc_id", "text").union(spark.createDataFrame(notices, "doc_id long, text string"))
     found = {(r.doc_id, r.paragraph, r.family) for r in licences.licence_notices(both, licences.fit_licences(both)).collect()}
     assert found == {(200, 1, "MIT"), (201, 0, "proprietary")}
+
+
+def test_toxic_documents_outside_the_fitted_folds_are_found(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic").where("toxic is not null")
+    scored = clause_grammar.toxicity_report(spark, tables).where("held_out").join(labels, "doc_id")
+    found = Counter((r.toxic, r.predicted) for r in scored.collect())
+    assert found[1, 1] >= 0.9 * (found[1, 0] + found[1, 1]) and found[0, 1] <= 3
+
+
+def test_toxicity_of_odd_rows(spark, docs):
+    """Invented insults in an empty table, repeated rows, rows with equal text, and a text of a million words."""
+    model = clause_grammar.fit_toxicity(_empty(docs), spark.createDataFrame([], "doc_id long, toxic int"))
+    assert clause_grammar.toxicity_scores(_empty(docs), model).count() == 0
+    rows = [(1, "You idiot."), (1, "You idiot."), (2, "You idiot."), (3, "quiet mills " * 500_000 + "you idiot"), (4, "quiet mills " * 500_000)]
+    scores = clause_grammar.toxicity_scores(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    assert len(scores) == 5 and len({r.score for r in scores if r.doc_id < 3}) == 1
+    assert {r.doc_id for r in scores if r.score >= clause_grammar.THRESHOLD} == {1, 2, 3}
