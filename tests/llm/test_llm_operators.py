@@ -189,11 +189,50 @@ def test_toxic_clauses_weigh_by_context(spark, docs):
     assert {r.doc_id for r in clause_grammar.without_toxic(said, model).collect()} >= {3, 4}
 
 
-def test_licence_notices_are_named(spark, docs):
-    notices = [(200, "Some text.\nReleased under the MIT License."), (201, "All rights reserved."), (202, "She renewed her driving licence.")]
-    both = docs.select("doc_id", "text").union(spark.createDataFrame(notices, "doc_id long, text string"))
-    found = {(r.doc_id, r.paragraph, r.family) for r in licences.licence_notices(both, licences.fit_licences(both)).collect()}
-    assert found == {(200, 1, "MIT"), (201, 0, "proprietary")}
+#: Well-known notices, some in wordings that the classifier isn't trained on, and text that is no notice.
+LICENCE_TEXTS = {
+    "MIT": ["Some text.\nReleased under the MIT License.", "The code is available under the MIT licence.",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation "
+            "files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, "
+            "modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the Software "
+            "is\nfurnished to do so, subject to the following conditions:",
+            "quiet mills turn wheels " * 2_000 + "Released under the MIT License. " + "nobody counted them " * 2_000,
+            "der Fluss | und die Mühle\nReleased under the MIT License."],
+    "GPL": ["SPDX-License-Identifier: GPL-2.0-or-later", "This work is licensed under the GNU General Public License, version 3."],
+    "LGPL": ["This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
+             "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version."],
+    "AGPL": ["This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero General Public "
+             "License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."],
+    "CC BY-ND": ["This photo is licensed under CC BY-ND 4.0"],
+    "CC BY-NC-SA": ["Content is shared under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 licence."],
+    "ISC": ["Published under the ISC licence.",
+            "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted"],
+    "EPL": ["You can copy this under the Eclipse Public License v2.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "proprietary": ["All rights reserved."],
+    None: ["She renewed her driving licence.", "Distributed under the Acme Source License.", "He got a license to fish at the MIT pond.",
+           "Driving licence offices are open to the general public.", "", None],
+}
+
+
+@pytest.fixture(scope="module")
+def licence_model(docs):
+    return licences.fit_licences(docs)
+
+
+def test_licence_notices_are_named(spark, licence_model):
+    rows = [(text, family) for family, texts in LICENCE_TEXTS.items() for text in texts]
+    docs = spark.createDataFrame([(k, text, "x", "y") for k, (text, _) in enumerate(rows)], "doc_id long, text string, family string, words string")
+    found = licences.licence_notices(docs, licence_model).collect()
+    named = {k: {r.family for r in found if r.doc_id == k} for k in range(len(rows))}
+    assert named == {k: {family} - {None} for k, (_, family) in enumerate(rows)}
+
+
+def test_licences_of_repeated_rows_and_empty_tables(spark, docs, licence_model):
+    twice = spark.createDataFrame([(1, "All rights reserved.")] * 2, "doc_id long, text string")
+    assert [(r.doc_id, r.family) for r in licences.licence_notices(twice, licence_model).collect()] == [(1, "proprietary")] * 2
+    assert licences.licence_notices(_empty(docs), licence_model).count() == 0
+    assert licences.licence_notices(twice, licences.fit_licences(_empty(docs))).count() == 2
 
 
 def test_toxic_documents_outside_the_fitted_folds_are_found(spark):
