@@ -83,7 +83,17 @@ def phrase_matches(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """(doc_id, start, length, phrase) of every occurrence of the phrases ``wanted`` in ``docs``.
 
     ``wanted`` has ``phrase`` (a long) and ``terms``; equal phrases should be given once.
+    Phrases shorter than the longest have an index of their own: it must list
+    shorter runs of known words, but only of the few words in short phrases.
     """
+    longest = wanted.agg(F.max(F.size("terms"))).first()[0] or 0
+    short = wanted.where(F.size("terms") < longest)
+    found = _indexed_matches(docs, wanted.where(F.size("terms") == longest))
+    return found if short.isEmpty() else found.union(_indexed_matches(docs, short))
+
+
+def _indexed_matches(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The occurrences of ``wanted`` by one index, whose runs are as long as the shortest phrase."""
     terms = written(wanted.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("place", "term")),
                     "index-terms")
     shortest = terms.agg(F.min("length")).first()[0] or 1

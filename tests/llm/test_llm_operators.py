@@ -251,3 +251,35 @@ def test_toxicity_of_odd_rows(spark, docs):
     scores = clause_grammar.toxicity_scores(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
     assert len(scores) == 5 and len({r.score for r in scores if r.doc_id < 3}) == 1
     assert {r.doc_id for r in scores if r.score >= clause_grammar.THRESHOLD} == {1, 2, 3}
+
+
+def _overlap(text: str | None, items: dict[str, str | None]) -> tuple[int, int, list[str]]:
+    """Words, words inside phrases of items, and those items, by trying every place."""
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    words, hit, found = split(text), set(), set()
+    for item, own in ((k, split(t)) for k, t in items.items()):
+        length = min(phrase_index.PHRASE_WORDS, len(own))
+        for start in range(len(own) - length + 1 if own else 0):
+            for at in range(len(words) - length + 1):
+                if words[at:at + length] == own[start:start + length]:
+                    hit.update(range(at, at + length))
+                    found.add(item)
+    return len(words), len(hit), sorted(found)
+
+
+def test_benchmark_overlap_with_short_items(spark, docs, texts, monkeypatch):
+    """Items of one, three and many words, an equal one, and ones without words."""
+    items = {"long": _prose(2, 60), "again": _prose(2, 60), "near": _prose(1, 20), "one": "one", "three": "C d, E", "none": None, "blank": " - "}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id string, text string")
+    found = {r.doc_id: (r.n_words, r.n_hit, r.items) for r in phrase_index.benchmark_overlap(docs, benchmark).collect()}
+    assert found == {k: _overlap(text, items) for k, text in enumerate(texts)}
+    assert phrase_index.benchmark_overlap(_empty(docs), benchmark).count() == 0
+    assert phrase_index.benchmark_overlap(docs, benchmark.limit(0)).where("n_hit > 0 or contaminated").count() == 0
+
+    # A one-word item adds postings of its own word only.
+    listed, postings = [], phrase_index.postings
+    monkeypatch.setattr(phrase_index, "postings", lambda *given: listed.append(postings(*given)) or listed[-1])
+    phrase_index.benchmark_overlap(docs, benchmark.where("item_id in ('long', 'one')"))
+    phrase_index.benchmark_overlap(docs, benchmark.where("item_id = 'long'"))
+    sizes = [p.count() for p in listed]
+    assert len(sizes) == 3 and sizes[0] == sizes[2] and sizes[1] == sum((t or "").split().count("one") for t in texts)
