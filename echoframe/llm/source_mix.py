@@ -76,7 +76,8 @@ def balanced_tilts(sizes: DataFrame, targets: DataFrame, cap: float = CAP) -> Da
     ``sizes`` counts documents (``n``) by key and size. Each step is one
     distributed pass over it. ``low`` and ``high`` bracket the solution; a
     Newton step that leaves the bracket is replaced by halving it, or by a
-    doubled step while it is open.
+    doubled step while it is open. Targets that are still missed after
+    ``MAX_STEPS`` steps are an error.
     """
     means = sizes.groupBy("key").agg(F.expr("sum(n * size) / sum(n)").alias("mean_size"))
     unknown = F.lit(None).cast("double")
@@ -102,8 +103,8 @@ def balanced_tilts(sizes: DataFrame, targets: DataFrame, cap: float = CAP) -> Da
             .withColumn("tilt", F.when(F.col("error") <= TOLERANCE, tilt).when(inside, newton).otherwise(halved))
             .select(state.columns), "mix-tilts")
         if (state.agg(F.max("error")).first()[0] or 0) <= TOLERANCE:
-            break
-    return state
+            return state
+    raise RuntimeError(f"the mix has not met its targets after {MAX_STEPS} steps")
 
 
 def _rounded(rates: DataFrame) -> DataFrame:
@@ -146,7 +147,9 @@ def mixed_copies(docs: DataFrame, targets: DataFrame, cap: int = CAP) -> DataFra
     ``targets`` has one row for each source with its ``target`` words; a null
     source is a source of its own. A source whose target is at or above ``cap``
     times its words is taken ``cap`` times, one without a target not at all.
-    Documents without words are never taken. An empty table gives no rows.
+    Documents without words are never taken. An empty table gives no rows. Rows
+    that repeat a doc_id are rows of their own, but the last correction of a
+    source by one copy may change them together.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     rows = docs.select("doc_id", "source", F.col("size").cast("long").alias("size"), key.alias("key"))

@@ -283,3 +283,23 @@ def test_benchmark_overlap_with_short_items(spark, docs, texts, monkeypatch):
     phrase_index.benchmark_overlap(docs, benchmark.where("item_id = 'long'"))
     sizes = [p.count() for p in listed]
     assert len(sizes) == 3 and sizes[0] == sizes[2] and sizes[1] == sum((t or "").split().count("one") for t in texts)
+
+
+def test_source_mix_of_whole_texts(spark, docs, texts):
+    """Words taken come near each source's target; null texts, other columns and an empty table are no trouble."""
+    rows = source_mix.source_mix(docs).collect()
+    size = {k: len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for k, t in enumerate(texts)}
+    assert {r.doc_id: r["size"] for r in rows} == size and all(0 <= r.copies <= source_mix.CAP for r in rows)
+    for source in {r.source for r in rows}:
+        own = [r for r in rows if r.source == source]
+        assert {r.source_size for r in own} == {sum(size[r.doc_id] for r in own)}
+        assert abs(sum(r.copies * r["size"] for r in own) - own[0].target) <= max(r["size"] for r in own)
+    assert source_mix.source_mix(_empty(docs)).count() == 0
+
+
+def test_targets_missed_by_the_mix_are_an_error(spark, monkeypatch):
+    sizes = spark.createDataFrame([("a", 5, 10), ("a", 90, 3)], "key string, size long, n long")
+    targets = spark.createDataFrame([("a", 40.0)], "key string, target double")
+    monkeypatch.setattr(source_mix, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError):
+        source_mix.balanced_tilts(sizes, targets)
