@@ -6,6 +6,9 @@ import os
 import tempfile
 import uuid
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -83,6 +86,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 _numbers: Counter[tuple[str, str]] = Counter()
 
+#: The folder that :func:`work_dir` uses in place of the general one.
+_inner: ContextVar[str | None] = ContextVar("inner", default=None)
+
+
+@contextmanager
+def work_below(folder: str) -> Iterator[None]:
+    """Folders for jobs are made below ``folder``, and numbered for themselves."""
+    before = _inner.set(folder)
+    try:
+        yield
+    finally:
+        _inner.reset(before)
+
 
 def start_run(spark: SparkSession, name: str) -> None:
     """Name the jobs that follow, so that the same jobs under the same name go on where they stopped.
@@ -97,9 +113,10 @@ def start_run(spark: SparkSession, name: str) -> None:
 
 def work_dir(spark: SparkSession, job: str) -> str:
     """A folder for ``job`` under the checkpoint root: a fresh one, or the same one again in a named run."""
-    root = os.path.join(checkpoint_root(spark), "echoframe")
+    root = _inner.get() or os.path.join(checkpoint_root(spark), "echoframe")
     run = spark.conf.get(RUN_NAME, None)
     if not run:
         return os.path.join(root, job, uuid.uuid4().hex)
-    _numbers[run, job] += 1
-    return os.path.join(root, "runs", run, f"{job}-{_numbers[run, job]}")
+    root = _inner.get() or os.path.join(root, "runs", run)
+    _numbers[root, job] += 1
+    return os.path.join(root, f"{job}-{_numbers[root, job]}")

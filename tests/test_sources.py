@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
 from table_checks import data_root
+from echoframe.session import RUN_NAME, start_run
+from echoframe.sources.storage import condensed, written
 from echoframe.sources.tweets import TWEET_COLUMNS, read_tweet_text, read_tweets, table_path, write_tweet_text
 
 
@@ -38,3 +41,34 @@ def test_quotes_are_data(spark):
     row = read_tweet_text(spark, folder).first()
     assert row["tweet_id"] == 7 and row["hashtags"] == '"quoted"' and row["entities"] == 'say "hi":Hi:-1;'
     assert row["created_at"].microsecond == 500000
+
+
+def test_only_the_result_of_a_condensed_job_stays(spark):
+    steps = []
+
+    def job():
+        steps.append(written(spark.range(9), "step"))
+        steps.append(condensed(spark, "inner", lambda: written(steps[0].where("id > 3"), "step")))
+        return steps[1].where("id > 6")
+
+    found = condensed(spark, "outer", job)
+    assert sorted(r.id for r in found.collect()) == [7, 8]
+    assert not any(os.path.exists(urlparse(f).path) for step in steps for f in step.inputFiles())
+    assert condensed(spark, "nothing", lambda: spark.range(0)).count() == 0
+
+
+def test_a_condensed_job_is_not_repeated_in_a_named_run(spark):
+    runs = []
+
+    def job():
+        runs.append(1)
+        return written(spark.range(3), "step")
+
+    def both():
+        start_run(spark, "condensed")
+        return condensed(spark, "result", job).count() + written(spark.range(5), "step").count()
+
+    try:
+        assert both() == both() == 8 and len(runs) == 1
+    finally:
+        spark.conf.unset(RUN_NAME)
