@@ -28,7 +28,7 @@ from echoframe.llm.byte_text import (LOWER, SpanHashes, joined_hashes, mixed, sl
                                      word_spans)
 from echoframe.llm.components import components
 from echoframe.llm.hash_filter import bit_table, keep_possible, may_hold
-from echoframe.llm.tables import table, written
+from echoframe.llm.tables import condensed, table, written
 
 #: Words of a shingle, and the least overlap of a link in percent.
 SHINGLE_WORDS, PERCENT = 5, 80
@@ -203,6 +203,14 @@ def linked_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     measured = written(docs.mapInArrow(_measured(words), "doc_id long, set_hash long, n int, slice int, counts binary"), "join-measured")
     sets = measured.where("slice is null").select("doc_id", "set_hash", "n")
+    named = condensed(docs.sparkSession, "join-named", lambda: _components_of_sets(docs, measured, words, percent))
+    return (sets.join(named, ["set_hash", "n"], "left")
+            .select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def _components_of_sets(docs: DataFrame, measured: DataFrame, words: int, percent: int) -> DataFrame:
+    """(set_hash, n, component_id) of every distinct set that has members."""
+    sets = measured.where("slice is null").select("doc_id", "set_hash", "n")
     # Equal sets are one node; its first document lends the text.
     nodes = written(sets.where("n > 0").groupBy("set_hash", "n").agg(F.min("doc_id").alias("doc_id")), "join-nodes")
     sizes = dict(nodes.where(F.col("n") <= MOST_SMALL).groupBy("n").count().collect())
@@ -247,9 +255,7 @@ def linked_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     members = written(nodes.join(groups, F.col("set_hash") == F.col("node"), "left")
                       .select("set_hash", "n", "doc_id", F.coalesce("component", "set_hash").alias("group")), "join-members")
     least = written(members.groupBy("group").agg(F.min("doc_id").alias("component_id")), "join-least")
-    named = written(members.join(least, "group").select("set_hash", "n", "component_id"), "join-named")
-    return (sets.join(named, ["set_hash", "n"], "left")
-            .select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+    return members.join(least, "group").select("set_hash", "n", "component_id")
 
 
 def _texts_of(docs: DataFrame, nodes: DataFrame, entries: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from echoframe.llm.byte_text import SpanHashes, slices, text_bytes
 from echoframe.llm.hash_filter import bit_table, keep_possible, may_hold
-from echoframe.llm.tables import table, written
+from echoframe.llm.tables import condensed, table, written
 
 LENGTH = 200
 ANCHOR = 64
@@ -183,39 +183,46 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "n_removed", "n_spans", "kept"]
+    names = ["doc_id", "row_id", "n_removed", "n_spans", "kept"]
     for batch in slices(batches, "text"):
         rows = []
-        for doc_id, text, stretches in zip(*(c.to_pylist() for c in batch.columns)):
+        for doc_id, row_id, text, stretches in zip(*(c.to_pylist() for c in batch.columns)):
             raw = np.frombuffer((text or "").encode(), np.uint8)
             depth = np.zeros(len(raw) + 1, np.int64)
             np.add.at(depth, [s["from"] for s in stretches], 1)
             np.add.at(depth, [s["to"] for s in stretches], -1)
             gone = np.cumsum(depth[:-1]) > 0
-            rows.append((doc_id, int(gone.sum()), int(np.count_nonzero(np.diff(gone, prepend=False) & gone)), raw[~gone].tobytes()))
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names)
+            rows.append((doc_id, row_id, int(gone.sum()), int(np.count_nonzero(np.diff(gone, prepend=False) & gone)), raw[~gone].tobytes()))
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (*[pa.int64()] * 4, pa.binary()))], names)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_removed, n_spans, kept) of the texts that lose something; ``kept`` holds the bytes that stay.
+    """(doc_id, row_id, n_removed, n_spans, kept) of the texts that lose something; ``kept`` holds the bytes that stay.
 
     Lengths and places count bytes of UTF-8. Null, empty and short texts lose
-    nothing. Each doc_id must occur once.
+    nothing. Rows that repeat a doc_id are cut one by one; ``row_id``, a hash of
+    doc_id and text, tells them apart unless they are equal.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    stretches = written(repeated_stretches(docs).distinct().groupBy("doc_id")
-                        .agg(F.collect_list(F.struct("from", "to")).alias("stretches")), "passages-stretches")
-    touched = keep_possible(docs, F.xxhash64("doc_id"), stretches.select(F.xxhash64("doc_id").alias("h")), "h")
-    return touched.join(stretches, "doc_id").select("doc_id", "text", "stretches").mapInArrow(
-        _cut, "doc_id long, n_removed long, n_spans long, kept binary")
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("row_id"), "text")
+    stretches = condensed(docs.sparkSession, "passages-stretches", lambda: (
+        repeated_stretches(rows.withColumnRenamed("row_id", "doc_id")).distinct().groupBy(F.col("doc_id").alias("row_id"))
+        .agg(F.collect_list(F.struct("from", "to")).alias("stretches"))))
+    touched = keep_possible(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_id"), "text"), F.col("row_id"),
+                            stretches, "row_id")
+    return touched.join(stretches, "row_id").select("doc_id", "row_id", "text", "stretches").mapInArrow(
+        _cut, "doc_id long, row_id long, n_removed long, n_spans long, kept binary")
 
 
 def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document loses, and a digest of what stays."""
     docs = table(spark, tables_dir, "documents")
     text = F.coalesce("text", F.lit(""))
-    cut = without_repeats(docs).select("doc_id", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
-    whole = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
-    return whole.join(cut, "doc_id", "left").select(
+    # Equal rows are cut alike.
+    cut = written(without_repeats(docs).select("row_id", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")).distinct(),
+                  "passages-cut")
+    whole = docs.select("doc_id", F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_id"),
+                        F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
+    return whole.join(cut, "row_id", "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"), F.coalesce("kept_sha256", "whole").alias("kept_sha256"))

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from echoframe.sources.storage import written
+from echoframe.sources.storage import condensed, written
 
-__all__ = ["table", "written"]
+__all__ = ["condensed", "table", "written"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

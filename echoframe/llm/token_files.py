@@ -27,7 +27,7 @@ from echoframe.llm import simple8b
 from echoframe.llm.byte_text import LOWER, slices, text_bytes
 from echoframe.llm.tables import table
 from echoframe.session import work_dir
-from echoframe.sources.storage import free_path, is_complete
+from echoframe.sources.storage import free_path, is_complete, shuffles_freed
 
 #: Ends each document in the files.
 END_ID = 1
@@ -169,7 +169,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_column
 
     ordered = (docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
-    ordered.mapInArrow(segments, _SEGMENT_SCHEMA).write.option("compression", "none").parquet(path)
+    with shuffles_freed(docs.sparkSession):
+        ordered.mapInArrow(segments, _SEGMENT_SCHEMA).write.option("compression", "none").parquet(path)
 
 
 def read_segments(spark: SparkSession, path: str) -> DataFrame:

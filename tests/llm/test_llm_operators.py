@@ -103,6 +103,14 @@ def test_repeated_strings_are_removed(docs, texts, crowded, monkeypatch):
     assert repeated_passages.without_repeats(_empty(docs)).count() == 0
 
 
+def test_rows_that_repeat_an_id_lose_their_own_passages(spark):
+    passage, other = _prose(11, 40), _prose(12, 50)
+    texts = [f"{passage} end", f"a longer start {passage}", _prose(13, 30), other, other]
+    docs = spark.createDataFrame([(1, t) for t in texts] + [(None, f"{passage}!")], "doc_id long, text string")
+    got = sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in repeated_passages.without_repeats(docs).collect())
+    assert got == [(0, "!"), (1, ""), (1, ""), (1, " end"), (1, "a longer start ")]
+
+
 @pytest.mark.parametrize("words,percent", [(4, 85), (1, 60)])
 def test_similar_documents_are_linked(docs, texts, words, percent):
     sets = []
