@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from echoframe.llm import clause_grammar, jaccard_join, phrase_index, source_mix, token_files
 from echoframe.llm.hash_filter import without_ids
-from echoframe.llm.tables import table, written
+from echoframe.llm.tables import condensed, table, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -23,20 +23,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of similar documents keep the one with the least id."""
-    linked = jaccard_join.linked_documents(docs)
-    return without_ids(docs, written(linked.where("component_id < doc_id").select("doc_id"), "pipeline-copies"))
+    return without_ids(docs, condensed(spark, "pipeline-copies", lambda: (
+        jaccard_join.linked_documents(docs).where("component_id < doc_id").select("doc_id"))))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents with too much benchmark text."""
-    overlap = phrase_index.benchmark_overlap(docs, table(spark, tables_dir, "benchmark"))
-    return without_ids(docs, written(overlap.where("contaminated").select("doc_id"), "pipeline-benchmark"))
+    return without_ids(docs, condensed(spark, "pipeline-benchmark", lambda: (
+        phrase_index.benchmark_overlap(docs, table(spark, tables_dir, "benchmark")).where("contaminated").select("doc_id"))))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its share of words."""
-    copies = written(source_mix.source_mix(docs).where("copies > 0")
-                     .select("doc_id", F.explode(F.expr("sequence(1, copies)")).alias("_copy")), "pipeline-mix")
+    copies = condensed(spark, "pipeline-mix", lambda: source_mix.source_mix(docs).where("copies > 0").select(
+        "doc_id", F.explode(F.expr("sequence(1, copies)")).alias("_copy")))
     return docs.join(copies, "doc_id").select(docs.columns)
 
 
