@@ -65,10 +65,11 @@ def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["anchor"])
 
 
-def _runs(wanted: Broadcast, with_text: bool):
-    """Runs of strings with one anchor, if it is among those wanted: anchor, hash of the run, and its place or its text.
+def _runs(wanted: Broadcast, with_text: bool = False, by_anchor: bool = True):
+    """Runs of strings with one anchor: anchor, hash of the run, and its place or its text.
 
-    Texts are given once for each distinct run that a task meets.
+    ``wanted`` is a bit table of anchors, or else of runs. Texts are given once
+    for each distinct run that a task meets.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given: set[int] = set()
@@ -83,9 +84,11 @@ def _runs(wanted: Broadcast, with_text: bool):
             starts = np.flatnonzero(starts_run)
             ends = np.append(starts[1:], len(anchors)) + LENGTH - 1
             own = anchors[starts]
-            keep = (own > 0) & may_hold(wanted.value, own)
+            keep = own > 0
             starts, ends, own = starts[keep], ends[keep], own[keep]
-            found = hashes.of(starts, ends).view(np.int64)
+            found = hashes.of(starts, ends)
+            keep = may_hold(wanted.value, own if by_anchor else found)
+            starts, ends, own, found = starts[keep], ends[keep], own[keep], found[keep].view(np.int64)
             if with_text:
                 new = [k for k, h in enumerate(found.tolist()) if h not in given and not given.add(h)]
                 starts, ends, own, found = starts[new], ends[new], own[new], found[new]
@@ -159,9 +162,9 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     anchors = written(docs.mapInArrow(_anchors, "anchor long").groupBy("anchor").count().where("count > 1").select("anchor"),
                       "passages-anchors")
     repeated = bit_table(anchors, "anchor")
-    places = written(docs.mapInArrow(_runs(repeated, False), "anchor long, run long, size long, doc_id long, start long"),
-                     "passages-places")
-    by_run = written(places.groupBy("anchor", "run", "size").agg(F.count("*").alias("copies")), "passages-by-run")
+    place = "anchor long, run long, size long, doc_id long, start long"
+    by_run = written(docs.mapInArrow(_runs(repeated), place).groupBy("anchor", "run", "size").agg(F.count("*").alias("copies")),
+                     "passages-by-run")
     # Runs that come up more than once are repeated as a whole.
     whole = by_run.where("copies > 1").select("run", F.lit(0).cast("long").alias("from"), F.col("size").alias("to"))
     by_anchor = written(by_run.groupBy("anchor").agg(F.count("*").alias("n_runs"), F.min("copies").alias("copies"))
@@ -178,6 +181,8 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     shared = written(strings.groupBy("string").count().where("count > 1").select("string"), "passages-shared")
     across = strings.join(shared, "string").select("run", "from", (F.col("from") + LENGTH).alias("to"))
     found = written(whole.union(within).union(across).distinct(), "passages-found")
+    # Places are looked up again, not kept: most runs turn out not to repeat.
+    places = docs.mapInArrow(_runs(bit_table(found, "run"), by_anchor=False), place)
     return places.join(found, "run").select("doc_id", (F.col("start") + F.col("from")).alias("from"),
                                             (F.col("start") + F.col("to")).alias("to"))
 
