@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from table_checks import data_root
 from echoframe.session import RUN_NAME, start_run
+from echoframe.sources import tweets
 from echoframe.sources.storage import condensed, written
-from echoframe.sources.tweets import TWEET_COLUMNS, read_tweet_text, read_tweets, table_path, write_tweet_text
+from echoframe.sources.tweets import TWEET_COLUMNS, load_posts, read_tweet_text, read_tweets, table_path, write_tweet_text
 
 
 def _blank_as_null(df):
@@ -72,3 +73,13 @@ def test_a_condensed_job_is_not_repeated_in_a_named_run(spark):
         assert both() == both() == 8 and len(runs) == 1
     finally:
         spark.conf.unset(RUN_NAME)
+
+
+def test_posts_are_dealt_to_more_tasks_as_crawls_grow(spark, tables_dir, monkeypatch):
+    before = load_posts(spark, tables_dir)
+    crawls = read_tweets(spark, table_path(tables_dir, "tweets")).count()
+    monkeypatch.setattr(tweets, "TASK_ROWS", crawls // 20)
+    after = load_posts(spark, tables_dir)
+    assert sorted(r.tweet_id for r in after.collect()) == sorted(r.tweet_id for r in before.collect())
+    sizes = [r["count"] for r in after.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 20 and max(sizes) < crawls / 8
