@@ -56,7 +56,7 @@ def load_splits(spark: SparkSession, names_path: str, split_paths: Mapping[str,
         raise ValueError(f"{names_path} doesn't name {', '.join(sorted(unknown))}")
     out, before = None, 0
     for split, path in split_paths.items():
-        lines = written(numbered_lines(spark, path), "numbered-lines")
+        lines = numbered_lines(spark, path)
         count = lines.count()
         present = [n for n in names if n not in absent.get(split, ())]
         fields = F.split("value", "\t", -1)
@@ -65,7 +65,7 @@ def load_splits(spark: SparkSession, names_path: str, split_paths: Mapping[str,
             *[(F.get(fields, F.lit(present.index(name))).try_cast(kind) if name in present else F.lit(None).cast(kind)).alias(name)
               for name, kind in kinds.items()])
         if split == "train":
-            labels = written(numbered_lines(spark, label_path), "label-lines")
+            labels = numbered_lines(spark, label_path)
             if labels.count() != count:
                 raise LabelCountMismatch(f"{labels.count()} labels for {count} training lines")
             rows = rows.join(labels.select("line_no", F.col("value").try_cast("double").alias("label")), "line_no", "left")
