@@ -321,3 +321,15 @@ def test_stop_words_go_from_entity_text_only_in_their_own_case(spark):
     assert got == {1: "virus The Who us", 2: "null", 3: "null", 4: "", 5: "mask"}
     kept = content.entity_text_without_stop_words(posts, ["mask", "virus"]).collect()
     assert {r.tweet_id: r.text for r in kept}[5] == "a a"
+
+
+def test_repeats_are_counted_without_moving_the_strings(spark, monkeypatch):
+    # Made-up fields; user and string run together would be equal in posts 1 and 3.
+    posts = spark.createDataFrame([(1, "ab", "c", None), (2, "ab", "c", ""), (3, "a", "bc", "x"), (4, "ab", "C", "null;")],
+                                  "tweet_id long, username string, hashtags string, mentions string")
+    posts = posts.withColumns({"entities": F.lit("e:x:-1;"), "urls": F.col("mentions")})
+    kinds, write = [], content.written
+    monkeypatch.setattr(content, "written", lambda frame, job: kinds.extend(k for _, k in frame.dtypes) or write(frame, job))
+    got = {tuple(r) for r in content.user_repeat_counts(posts).collect()}
+    assert got == {(1, 2, 3, 2, 3, 3), (2, 2, 3, 2, 3, 3), (3, 1, 1, 1, 1, 1), (4, 1, 3, 1, 3, 3)}
+    assert kinds and "string" not in kinds
