@@ -5,10 +5,13 @@ else, in the same text or another, is removed. The work follows anchors: the
 anchor of a string is the least hash among its substrings of ``ANCHOR`` bytes,
 so equal strings have equal anchors, and neighbouring strings mostly share one.
 
-1. Anchors that come up once in the corpus can't lie in a repeated string.
+1. A string reaches at least ``SIDE`` bytes past its anchor on the left or on the
+   right. Anchors that come up once with either side can't lie in a repeated string,
+   even if the bytes of the anchor alone are common.
 2. Around the others, each run of strings with one anchor is cut out. Runs that
    are equal as a whole are counted first, so copies are handled once.
-3. Distinct runs with the same anchor are compared string by string.
+3. Distinct runs with the same anchor are compared string by string, if one of them
+   isn't known to be repeated yet.
 4. What is found repeated is mapped back to the texts and removed.
 """
 
@@ -28,6 +31,8 @@ from echoframe.llm.tables import condensed, table, written
 
 LENGTH = 200
 ANCHOR = 64
+#: Bytes beside its anchor that a string has on one side at least.
+SIDE = (LENGTH - ANCHOR) // 2
 #: Strings compared at a time.
 CHUNK = 1 << 19
 #: Anchors with more distinct runs than this are compared as rows, not within a task.
@@ -53,29 +58,45 @@ def _string_anchors(data: np.ndarray, offsets: np.ndarray, hashes: SpanHashes) -
     return np.where(room >= LENGTH, least, np.uint64(0)), parts
 
 
+def _places(anchors: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """Every place that is the anchor of a string around it."""
+    beside = np.zeros(LENGTH - ANCHOR, np.uint64)
+    around = _sliding(np.maximum, np.concatenate((beside, anchors, beside)), LENGTH - ANCHOR + 1)[:len(parts)]
+    return np.flatnonzero((parts[:len(around)] == around) & (around > 0))
+
+
+def _sides(places: np.ndarray, offsets: np.ndarray, hashes: SpanHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the anchors at ``places`` with their left and their right side, 0 where the text ends before."""
+    row = np.searchsorted(offsets, places, side="right") - 1
+    left, right = places - SIDE >= offsets[row], places + ANCHOR + SIDE <= offsets[row + 1]
+    found = np.zeros((2, len(places)), np.uint64)
+    found[0, left] = ~hashes.of(places[left] - SIDE, places[left] + ANCHOR)
+    found[1, right] = hashes.of(places[right], places[right] + ANCHOR + SIDE)
+    return found[0], found[1]
+
+
 def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash of every place that is the anchor of a string around it."""
+    """The hashes of all anchors with either side."""
     for batch in slices(batches, "text"):
         data, offsets = text_bytes(batch.column("text"))
-        anchors, parts = _string_anchors(data, offsets, SpanHashes(data))
-        width = LENGTH - ANCHOR + 1
-        around = _sliding(np.maximum, np.concatenate((np.zeros(width - 1, np.uint64), anchors, np.zeros(width - 1, np.uint64))), width)
-        around = around[:len(parts)]
-        found = parts[:len(around)][(parts[:len(around)] == around) & (around > 0)]
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["anchor"])
+        hashes = SpanHashes(data)
+        found = np.concatenate(_sides(_places(*_string_anchors(data, offsets, hashes)), offsets, hashes))
+        yield pa.RecordBatch.from_arrays([pa.array(found[found > 0].view(np.int64))], ["side"])
 
 
-def _runs(wanted: Broadcast, with_text: bool):
-    """Runs of strings with one anchor, if it is among those wanted: anchor, hash of the run, and its place or its text.
+def _runs(repeated: Broadcast, wanted: Broadcast | None = None):
+    """Runs of strings with one anchor that has a side in ``repeated``: anchor, hash of the run, its place and
+    whether it holds that anchor twice.
 
-    Texts are given once for each distinct run that a task meets.
+    Given the anchors ``wanted``, only their runs, and in place of the rest their texts, once for each distinct
+    run that a task meets.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given: set[int] = set()
         for batch in slices(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
             hashes = SpanHashes(data)
-            anchors, _ = _string_anchors(data, offsets, hashes)
+            anchors, parts = _string_anchors(data, offsets, hashes)
             # Runs start where the anchor changes or a text begins.
             starts_run = np.ones(len(anchors), bool)
             starts_run[1:] = anchors[1:] != anchors[:-1]
@@ -83,19 +104,31 @@ def _runs(wanted: Broadcast, with_text: bool):
             starts = np.flatnonzero(starts_run)
             ends = np.append(starts[1:], len(anchors)) + LENGTH - 1
             own = anchors[starts]
-            keep = (own > 0) & may_hold(wanted.value, own)
+            keep = own > 0 if wanted is None else (own > 0) & may_hold(wanted.value, own)
             starts, ends, own = starts[keep], ends[keep], own[keep]
+
+            places = _places(anchors, parts)
+            left, right = _sides(places, offsets, hashes)
+            places = places[(left > 0) & may_hold(repeated.value, left) | (right > 0) & may_hold(repeated.value, right)]
+            first = np.searchsorted(places, starts)
+            count = np.searchsorted(places, ends - ANCHOR, side="right") - first
+            of_run = np.repeat(np.arange(len(starts)), count)
+            inside = places[np.arange(len(of_run)) + np.repeat(first - np.cumsum(count) + count, count)]
+            times = np.bincount(of_run[parts[inside] == own[of_run]], minlength=len(starts))
+            keep = times > 0
+            starts, ends, own, times = starts[keep], ends[keep], own[keep], times[keep]
             found = hashes.of(starts, ends).view(np.int64)
-            if with_text:
+            if wanted is not None:
                 new = [k for k, h in enumerate(found.tolist()) if h not in given and not given.add(h)]
                 starts, ends, own, found = starts[new], ends[new], own[new], found[new]
             columns = {"anchor": pa.array(own.view(np.int64)), "run": pa.array(found)}
-            if with_text:
+            if wanted is not None:
                 raw = data.tobytes()
                 columns["body"] = pa.array([raw[a:b] for a, b in zip(starts, ends)], pa.binary())
             else:
                 row = np.searchsorted(offsets, starts, side="right") - 1
-                columns |= {"size": pa.array(ends - starts), "doc_id": batch.column("doc_id").take(pa.array(row)), "start": pa.array(starts - offsets[row])}
+                columns |= {"size": pa.array(ends - starts), "twice": pa.array(times > 1),
+                            "doc_id": batch.column("doc_id").take(pa.array(row)), "start": pa.array(starts - offsets[row])}
             yield pa.RecordBatch.from_pydict(columns)
     return run
 
@@ -156,20 +189,21 @@ def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """(doc_id, from, to): byte ranges of ``docs`` (doc_id, text) covered by repeated strings. They may overlap."""
-    anchors = written(docs.mapInArrow(_anchors, "anchor long").groupBy("anchor").count().where("count > 1").select("anchor"),
-                      "passages-anchors")
-    repeated = bit_table(anchors, "anchor")
-    places = written(docs.mapInArrow(_runs(repeated, False), "anchor long, run long, size long, doc_id long, start long"),
+    sides = written(docs.mapInArrow(_anchors, "side long").groupBy("side").count().where("count > 1").select("side"),
+                    "passages-sides")
+    repeated = bit_table(sides, "side")
+    places = written(docs.mapInArrow(_runs(repeated), "anchor long, run long, size long, twice boolean, doc_id long, start long"),
                      "passages-places")
-    by_run = written(places.groupBy("anchor", "run", "size").agg(F.count("*").alias("copies")), "passages-by-run")
+    by_run = written(places.groupBy("anchor", "run", "size", "twice").agg(F.count("*").alias("copies")), "passages-by-run")
     # Runs that come up more than once are repeated as a whole.
     whole = by_run.where("copies > 1").select("run", F.lit(0).cast("long").alias("from"), F.col("size").alias("to"))
-    by_anchor = written(by_run.groupBy("anchor").agg(F.count("*").alias("n_runs"), F.min("copies").alias("copies"))
-                        .where("n_runs > 1 or copies = 1").join(anchors, "anchor", "left_semi"), "passages-by-anchor")
+    # The others may share strings with any run of their anchor, or within themselves.
+    by_anchor = written(by_run.groupBy("anchor").agg(F.count("*").alias("n_runs"), F.min("copies").alias("copies"),
+                                                     F.max("twice").alias("twice"))
+                        .where("copies = 1 and (n_runs > 1 or twice)"), "passages-by-anchor")
     crowded = written(by_anchor.where(F.col("n_runs") > CROWDED).select("anchor"), "passages-crowded")
 
-    # Texts are needed only where an anchor has runs that differ, or a run that may repeat within itself.
-    bodies = lambda anchors: docs.mapInArrow(_runs(bit_table(anchors, "anchor"), True), "anchor long, run long, body binary")
+    bodies = lambda anchors: docs.mapInArrow(_runs(repeated, bit_table(anchors, "anchor")), "anchor long, run long, body binary")
     result = "run long, from long, to long"
     within = (bodies(by_anchor).join(crowded, "anchor", "left_anti").repartition("anchor")
               .sortWithinPartitions("anchor").select("anchor", "run", "body").mapInArrow(_compared, result))

@@ -103,6 +103,22 @@ def test_repeated_strings_are_removed(docs, texts, crowded, monkeypatch):
     assert repeated_passages.without_repeats(_empty(docs)).count() == 0
 
 
+def test_common_phrases_are_not_compared(spark, monkeypatch):
+    """Made-up texts that share a phrase too short to be removed leave nothing to look at after the first step."""
+    sizes, written = {}, repeated_passages.written
+
+    def counted(frame, job):
+        table = written(frame, job)
+        sizes[job] = table.count()
+        return table
+
+    monkeypatch.setattr(repeated_passages, "written", counted)
+    phrase = _prose(21, 14)[:110]
+    texts = [(k, f"{_prose(30 + k, 40)} {phrase} {_prose(60 + k, 40)}") for k in range(20)]
+    assert repeated_passages.without_repeats(spark.createDataFrame(texts, "doc_id long, text string")).count() == 0
+    assert sizes["passages-places"] == 0
+
+
 def test_rows_that_repeat_an_id_lose_their_own_passages(spark):
     passage, other = _prose(11, 40), _prose(12, 50)
     texts = [f"{passage} end", f"a longer start {passage}", _prose(13, 30), other, other]
