@@ -38,7 +38,7 @@ MOST_SMALL = 26
 COUNTER_BITS = 20
 _SLICES = 64
 #: Text bytes turned into shingles at a time, as they take many times their size.
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 18
 
 
 def needed(a, b, percent: int):

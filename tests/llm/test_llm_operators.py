@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from random import Random
@@ -103,6 +104,20 @@ def test_repeated_strings_are_removed(docs, texts, crowded, monkeypatch):
     assert repeated_passages.without_repeats(_empty(docs)).count() == 0
 
 
+def test_shingles_of_long_batches_take_little_memory():
+    """Two million bytes of made-up text in one batch are worked on part by part."""
+    random = Random(1)
+    texts = [" ".join(str(random.randrange(10 ** 6)) for _ in range(700)) for _ in range(400)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    keys = jaccard_join._lookup_keys(5, 80, 12, np.zeros(1 << jaccard_join.COUNTER_BITS, np.uint8))
+    tracemalloc.start()
+    try:
+        assert sum(found.num_rows for found in keys([batch])) > len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 20e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_common_phrases_are_not_compared(spark, monkeypatch):
     """Made-up texts that share a phrase too short to be removed leave nothing to look at after the first step."""
     sizes, written = {}, repeated_passages.written
